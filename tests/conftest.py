@@ -12,8 +12,14 @@ def data_dir(scale: str = "sf0.001") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers inherit the environment of the JVM launched below.
+    paths = [REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(paths)
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("rowan-tests")
