@@ -76,6 +76,17 @@ def test_current_forests_counts_stale_trees(spark):
     assert (r["num_trees"], r["superseded"], r["stale_trees"]) == (1, 1, 2)
 
 
+@pytest.mark.parametrize("name", ["current_forests", "decode_profiles", "upsert_profiles", "lookup_profiles"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_store_and_forest_jobs_match_reference_sql(spark, name, scale):
+    import os
+
+    from oracle import assert_same, sql_text
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(getattr(jobs, name)(spark, folder), sql_text(name), folder)
+
+
 def _walk(tree: dict, features: dict) -> str:
     path = "."
     while tree[path].kind != "leaf":
