@@ -454,10 +454,11 @@ def score_linear_expr(features: Column, intercept: float, coefficients: list[flo
 def nearest_centre_expr(features: Column, centres: list[list[float]]) -> tuple[Column, Column]:
     """``(cluster, distance)``: index of the nearest centre (Euclidean, lowest on ties).
 
-    Width is taken from the centres; a row of another width is an error.
+    Width is taken from the centres; a row of another width is an error; a null
+    point gets a null cluster.
     """
     dim = len(centres[0])
-    checked = F.when(F.size(features) == dim, features).otherwise(
+    checked = F.when(features.isNull(), F.lit(None).cast("array<double>")).when(F.size(features) == dim, features).otherwise(
         F.raise_error(F.concat(F.lit(f"point width differs from the centres' {dim}: "),
                                F.size(features).cast("string"))).cast("array<double>")
     )
@@ -471,4 +472,4 @@ def nearest_centre_expr(features: Column, centres: list[list[float]]) -> tuple[C
     idx = None
     for i in reversed(range(len(sq))):
         idx = F.lit(i) if idx is None else F.when(sq[i] == best, F.lit(i)).otherwise(idx)
-    return idx, F.sqrt(best)
+    return F.when(best.isNotNull(), idx), F.sqrt(best)

@@ -339,10 +339,11 @@ def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_kmeans(points: DataFrame):
+    """Fit on the points that have values; rows without an embedding cannot be clustered."""
     from rowan.functions.vectors import doubles_to_vector
 
     ensure_checkpoint_dir(points.sparkSession)
-    vec = points.withColumn("vec", doubles_to_vector(F.col("features")))
+    vec = points.where(F.col("features").isNotNull()).withColumn("vec", doubles_to_vector(F.col("features")))
     return ml.fit_kmeans(vec, KMEANS_K, 20, KMEANS_SEED), vec
 
 
@@ -359,8 +360,12 @@ def train_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_kmeans_native(spark: SparkSession, folder: str) -> DataFrame:
-    model, vec = _fit_kmeans(_embeddings(spark, folder))
-    return model.transform(vec).select("vec_id", F.col("prediction").cast("int").alias("cluster"))
+    """The fitted model's assignment of every embedding (null where it has none)."""
+    points = _embeddings(spark, folder)
+    model, vec = _fit_kmeans(points)
+    native = model.transform(vec).select("vec_id", F.col("prediction").cast("int").alias("cluster"))
+    empty = points.where(F.col("features").isNull()).select("vec_id", F.lit(None).cast("int").alias("cluster"))
+    return native.unionByName(empty)
 
 
 def kmeans_parity(spark: SparkSession, folder: str) -> DataFrame:

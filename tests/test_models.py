@@ -41,3 +41,20 @@ def test_exported_nodes_follow_tree_laws(spark, small_dir):
                                             F.count(F.when(F.col("kind") == "leaf", 1)).alias("l"))
     assert per_tree.where("n != 2 * l - 1").count() == 0
     assert per_tree.count() == 20
+
+
+def test_index_tables_match_mllib_indexers(spark, small_dir):
+    from pyspark.ml.feature import StringIndexer, VectorIndexer
+
+    from rowan.operators import indexing
+    from rowan.operators.models import with_vectors
+
+    ex = training._examples(spark, small_dir, [10])
+    vec = with_vectors(ex, 1819)
+    vi = VectorIndexer(inputCol="vec", outputCol="o", maxCategories=20).fit(vec)
+    want = {(int(f), float(r), int(c)) for f, m in vi.categoryMaps.items() for r, c in m.items()}
+    got = {(r["slot"], r["raw_value"], r["category"]) for r in indexing.index_features(ex, 1819).collect()}
+    assert got == want
+    si = StringIndexer(inputCol="label", outputCol="o").fit(ex)
+    labels = {float(x): i for i, x in enumerate(si.labelsArray[0])}
+    assert {r["label"]: r["label_index"] for r in indexing.index_labels(ex).collect()} == labels
