@@ -15,6 +15,7 @@ from rowan.layout import DEFAULT_LAYOUT
 from rowan.operators import features as feat
 from rowan.operators import quality
 from rowan.operators import training_sets as ts
+from rowan.session import materialize, run_folder
 from rowan.sources.tables import Tables
 
 LAYOUT = DEFAULT_LAYOUT
@@ -34,15 +35,30 @@ def _profile_parts(t: Tables) -> DataFrame:
     return feat.profile_parts(status, _latest(t, status), t.catalog, LAYOUT)
 
 
+def _classified(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+    """Write a classification once, then its rejected rows as the quarantine table."""
+    root = run_folder(spark, job)
+    out = materialize(df, f"{root}/classified")
+    out.where(~F.col("valid")).write.parquet(f"{root}/quarantine")
+    return out
+
+
 def quarantine_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct viewer, valid or rejected with the first failing check."""
-    return _viewer_status(Tables(spark, folder))
+    """Every distinct viewer, valid or rejected with the first failing check.
+
+    Rejected viewers are also written, with their reason, to a quarantine table.
+    """
+    return _classified(_viewer_status(Tables(spark, folder)), spark, "viewer_quarantine")
 
 
 def quarantine_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct rating row, valid or rejected with the first failing check."""
+    """Every distinct rating row, valid or rejected with the first failing check.
+
+    Rejected rows are also written, with their reason, to a quarantine table.
+    """
     t = Tables(spark, folder)
-    return quality.quarantine_ratings(t.ratings, _viewer_status(t), t.catalog)
+    return _classified(quality.quarantine_ratings(t.ratings, _viewer_status(t), t.catalog), spark,
+                       "rating_quarantine")
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +103,13 @@ def demographic_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    """Viewers with a known occupation, as vocabulary name and code."""
+    """Viewers with a known occupation, as vocabulary name and code.
+
+    Users whose occupation is null or not in the vocabulary are written to a side table.
+    """
     t = Tables(spark, folder)
-    encoded, _unknown = feat.encode_occupation(t.viewers, t.occupations)
+    encoded, unknown = feat.encode_occupation(t.viewers, t.occupations)
+    unknown.write.parquet(run_folder(spark, "unknown_occupations"))
     return encoded
 
 

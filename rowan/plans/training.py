@@ -33,6 +33,7 @@ LAYOUT = DEFAULT_LAYOUT
 TARGETS = ts.DEFAULT_TARGETS
 PARITY_ITEM = 10
 FIT_THREADS = 4
+ROWS_PER_FIT_TASK = 50_000
 
 
 # ---- training sets on disk ---------------------------------------------------
@@ -129,7 +130,11 @@ def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams
     present = [i for i in items if counts.get((i, "train"), 0) > 0]
 
     def fit(item: int) -> ItemFit:
-        train = split.where((F.col("item_id") == item) & (F.col("side") == "train"))
+        n = counts.get((item, "train"), 0)
+        # Partitions sized to the item: one task per ROWS_PER_FIT_TASK rows, so a small
+        # item's many tree-level jobs stay cheap and a hot item still spreads out.
+        parts = max(1, -(-n // ROWS_PER_FIT_TASK))
+        train = split.where((F.col("item_id") == item) & (F.col("side") == "train")).repartition(parts)
         pm = ml.forest_pipeline(params, regression).fit(train)
         return ItemFit(item, pm, counts.get((item, "train"), 0), counts.get((item, "test"), 0))
 
@@ -238,10 +243,13 @@ def _parity_items(spark: SparkSession, folder: str, items):
     if not fits:
         return split, None, []
     nodes = materialize(export_fits(spark, fits, params), run_folder(spark, "exported_nodes"))
-    out = []
-    for item, f in sorted(fits.items()):
-        r = parity(spark, f, nodes, _test_rows(split, item)).collect()[0]
-        out.append((f, r["rows"], r["diffs"]))
+
+    def check(f: ItemFit) -> tuple:
+        r = parity(spark, f, nodes, _test_rows(split, f.item_id)).collect()[0]
+        return f, r["rows"], r["diffs"]
+
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        out = list(pool.map(check, [fits[i] for i in sorted(fits)]))
     return split, nodes, out
 
 
