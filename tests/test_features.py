@@ -20,6 +20,7 @@ SQL_CHECKED = [
     "quarantine_viewers", "quarantine_ratings", "latest_ratings", "user_rating_count",
     "ratings_with_genres", "genre_affinity", "quantize_features", "item_raters", "select_targets",
     "demographic_features", "encode_occupation", "dedupe_requests", "train_test_split",
+    "user_profiles", "hold_out_target", "item_training_sets", "libsvm_lines",
 ]
 
 
@@ -28,7 +29,8 @@ def test_matches_reference_sql(spark, small_dir, name):
     assert_same(getattr(jobs, name)(spark, small_dir), sql_text(name), small_dir)
 
 
-@pytest.mark.parametrize("name", ["quarantine_viewers", "latest_ratings", "genre_affinity", "encode_occupation"])
+@pytest.mark.parametrize("name", ["quarantine_viewers", "latest_ratings", "genre_affinity", "encode_occupation",
+                                  "user_profiles", "libsvm_lines"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), sql_text(name), odd_dir)
 
