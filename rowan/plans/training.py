@@ -33,7 +33,7 @@ LAYOUT = DEFAULT_LAYOUT
 TARGETS = ts.DEFAULT_TARGETS
 PARITY_ITEM = 10
 FIT_THREADS = 4
-ROWS_PER_FIT_TASK = 50_000
+ROWS_PER_FIT_TASK = 100
 
 
 # ---- training sets on disk ---------------------------------------------------
@@ -131,9 +131,10 @@ def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams
 
     def fit(item: int) -> ItemFit:
         n = counts.get((item, "train"), 0)
-        # Partitions sized to the item: one task per ROWS_PER_FIT_TASK rows, so a small
-        # item's many tree-level jobs stay cheap and a hot item still spreads out.
-        parts = max(1, -(-n // ROWS_PER_FIT_TASK))
+        # Partitions sized to the item: one task per ROWS_PER_FIT_TASK rows (the binned
+        # split search is CPU-bound), at most the cluster's parallelism, so a small
+        # item's many tree-level jobs stay cheap and a hot item spreads over the cluster.
+        parts = max(1, min(-(-n // ROWS_PER_FIT_TASK), split.sparkSession.sparkContext.defaultParallelism))
         train = split.where((F.col("item_id") == item) & (F.col("side") == "train")).repartition(parts)
         pm = ml.forest_pipeline(params, regression).fit(train)
         return ItemFit(item, pm, counts.get((item, "train"), 0), counts.get((item, "test"), 0))
