@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowan.functions.numbers import jvm_double_text
+from rowan.session import bounded_broadcast
 
 NODE_COLUMNS = [
     "model_id", "published_at", "tree_id", "path", "kind", "feature",
@@ -93,7 +94,7 @@ def current_forests(tree_records: DataFrame) -> DataFrame:
 
 def current_nodes(nodes: DataFrame, tree_records: DataFrame) -> DataFrame:
     """Node rows of each model's current publish only."""
-    return nodes.join(F.broadcast(current_publishes(tree_records)), ["model_id", "published_at"], "left_semi")
+    return nodes.join(bounded_broadcast(current_publishes(tree_records)), ["model_id", "published_at"], "left_semi")
 
 
 def describe_forest(nodes: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def decode_leaf_labels(nodes: DataFrame, label_maps: DataFrame) -> DataFrame:
     labels = label_maps.dropDuplicates(["model_id", "published_at", "label_index"]).select(
         "model_id", "published_at", F.col("label_index").alias("class_index"), "label"
     )
-    j = leaves.join(F.broadcast(labels), ["model_id", "published_at", "class_index"], "left")
+    j = leaves.join(bounded_broadcast(labels), ["model_id", "published_at", "class_index"], "left")
     label = F.when(F.col("label").isNotNull(), F.col("label")).otherwise(
         F.raise_error(F.concat(
             F.lit("no label for class index "), F.col("class_index").cast("string"),

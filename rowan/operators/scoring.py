@@ -2,11 +2,11 @@
 
 Forests, linear models and k-means centres are small, bounded tables (a forest has
 at most 2^(depth+1) - 1 nodes per tree). They are read once, checked against a size
-bound, and compiled into Catalyst expressions: a forest becomes literal node arrays
-walked by one ``aggregate`` per tree, with literal leaf probabilities; centres and
-coefficients become literal arrays. Scoring is then a
-narrow projection over the profile table: no shuffle, no join, no Python per row,
-and it works unchanged on streams.
+bound, and turned into scoring steps: for forests, built-in expressions extract the
+tested slots and a vectorised kernel walks all trees for a batch of rows inside each
+task; centres and coefficients become literal arrays in built-in expressions.
+Scoring is a narrow, partition-local step over the profile table: no shuffle, no
+join, no per-row Python, and it works unchanged on streams.
 
 Forest rules:
 
@@ -22,7 +22,6 @@ Forest rules:
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -144,15 +143,6 @@ def category_value(features: Column, slot: int, mapping: dict[float, int]) -> Co
     return F.when(stored.isNull(), F.lit(0.0)).otherwise(F.coalesce(mapped, F.lit(float(len(mapping)))))
 
 
-def literal_array(values: list, elem: str) -> Column:
-    """A constant array built from one JSON literal; the optimizer folds it once.
-
-    Building large constants element by element would put one expression node per
-    element into the plan.
-    """
-    return F.from_json(F.lit(json.dumps(values, allow_nan=False)), f"array<{elem}>")
-
-
 def _leaves(tree: dict[str, Node]) -> list[str]:
     return sorted(p for p, n in tree.items() if n.kind == "leaf")
 
@@ -171,12 +161,11 @@ def _depth(tree: dict[str, Node]) -> int:
 
 
 class _Program:
-    """All trees of a set of forests flattened into parallel literal arrays.
+    """All trees of a set of forests flattened into parallel arrays.
 
     Node ``n`` of the flattened forest has a value position ``vpos[n]`` (-1 for a
     leaf), a threshold or a list of left categories, and the global indices of its
-    children. Each tree is walked by one ``aggregate`` over ``depth`` steps, so the
-    plan stays small however many models are scored together.
+    children; ``value_keys`` lists the (slot, category map) each position reads.
     """
 
     def __init__(self, models: list[ForestModel]):
@@ -229,10 +218,6 @@ class _Program:
         self.arrays = dict(vpos=vpos, thr=thr, is_cat=is_cat, cats=cats, left=left, right=right,
                            probs=probs, preds=preds)
 
-    @staticmethod
-    def lit_array(values, elem: str) -> Column:
-        return literal_array(values, elem)
-
     def values_expr(self, features: Column) -> Column:
         """Per row, the value each split tests (raw, or category-mapped)."""
         if not self.value_keys:
@@ -242,26 +227,6 @@ class _Program:
             out.append(raw_value(features, slot) if cm < 0 else category_value(features, slot, self.cat_maps[cm]))
         return F.array(*out)
 
-    def leaves_expr(self, values: Column) -> Column:
-        """Global node index of the leaf each tree reaches, in tree order."""
-        a = self.arrays
-        vpos = self.lit_array(a["vpos"], "int")
-        thr = self.lit_array(a["thr"], "double")
-        is_cat = self.lit_array(a["is_cat"], "boolean")
-        cats = self.lit_array(a["cats"], "array<double>")
-        left = self.lit_array(a["left"], "int")
-        right = self.lit_array(a["right"], "int")
-
-        def step(n: Column, _unused: Column) -> Column:
-            pos = F.element_at(vpos, n + 1)
-            v = F.element_at(values, pos + 1)
-            goes_left = F.when(F.element_at(is_cat, n + 1), F.array_contains(F.element_at(cats, n + 1), v)) \
-                .otherwise(v <= F.element_at(thr, n + 1))
-            return F.when(pos < 0, n).when(goes_left, F.element_at(left, n + 1)).otherwise(F.element_at(right, n + 1))
-
-        steps = F.array_repeat(F.lit(0), self.depth)
-        return F.transform(self.lit_array(self.roots, "int"), lambda r: F.aggregate(steps, r, step))
-
 
 def _decode(model: ForestModel, class_index: Column) -> Column:
     if not model.labels:
@@ -276,30 +241,6 @@ def _decode(model: ForestModel, class_index: Column) -> Column:
     )
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body`` (a Column lambda).
-
-    Spark has no let-binding; a one-element ``transform`` gives one, so a heavy
-    sub-expression is never duplicated however the plan's projections collapse.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def argmax_first(values: Column) -> Column:
-    """``struct(idx, best)``: the largest element and its first (lowest) index."""
-    init = F.struct(F.lit(-1).alias("idx"), F.lit(None).cast("double").alias("best"), F.lit(0).alias("i"))
-
-    def step(acc: Column, x: Column) -> Column:
-        better = acc["best"].isNull() | (x.cast("double") > acc["best"])
-        return F.struct(
-            F.when(better, acc["i"]).otherwise(acc["idx"]).alias("idx"),
-            F.when(better, x.cast("double")).otherwise(acc["best"]).alias("best"),
-            (acc["i"] + 1).alias("i"),
-        )
-
-    return F.aggregate(values, init, step)
-
-
 class ForestKernel:
     """Vectorised tree walk over a batch of rows, for use inside a Spark task.
 

@@ -19,7 +19,7 @@ from rowan.operators import ranking
 from rowan.operators import training_sets as ts
 from rowan.operators.scoring import ForestModel, collect_forests, expand_single, score_forests
 from rowan.plans import features as feature_jobs
-from rowan.session import materialize, run_folder
+from rowan.session import bounded_broadcast, materialize, run_folder
 from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def current_nodes(t: Tables) -> DataFrame:
 
 def current_label_maps(t: Tables) -> DataFrame:
     cur = fr.current_publishes(t.tree_records)
-    return t.label_maps.join(F.broadcast(cur), ["model_id", "published_at"], "left_semi")
+    return t.label_maps.join(bounded_broadcast(cur), ["model_id", "published_at"], "left_semi")
 
 
 def load_item_forests(t: Tables, items: Sequence[int]) -> dict[int, ForestModel]:
@@ -46,7 +46,7 @@ def load_item_forests(t: Tables, items: Sequence[int]) -> dict[int, ForestModel]
     tr = t.tree_records.where(F.col("model_id").isin(ids))
     nodes = fr.current_nodes(fr.parse_forest_records(tr), tr)
     labels = t.label_maps.where(F.col("model_id").isin(ids)).join(
-        F.broadcast(fr.current_publishes(tr)), ["model_id", "published_at"], "left_semi"
+        bounded_broadcast(fr.current_publishes(tr)), ["model_id", "published_at"], "left_semi"
     )
     models = collect_forests(nodes, labels)
     return {i: models[model_id(i)] for i in items if model_id(i) in models}
