@@ -128,21 +128,6 @@ def stored_value(features: Column, slot: int) -> Column:
     return F.try_element_at(features, F.lit(slot))
 
 
-def raw_value(features: Column, slot: int) -> Column:
-    """Value at ``slot``; an absent slot is 0.0."""
-    return F.coalesce(stored_value(features, slot), F.lit(0.0))
-
-
-def category_value(features: Column, slot: int, mapping: dict[float, int]) -> Column:
-    """Category of a stored value; unseen values take the extra category, absent slots 0."""
-    pairs = []
-    for raw, cat in sorted(mapping.items()):
-        pairs += [F.lit(float(raw)), F.lit(float(cat))]
-    stored = stored_value(features, slot)
-    mapped = F.try_element_at(F.create_map(*pairs), stored) if pairs else F.lit(None).cast("double")
-    return F.when(stored.isNull(), F.lit(0.0)).otherwise(F.coalesce(mapped, F.lit(float(len(mapping)))))
-
-
 def _leaves(tree: dict[str, Node]) -> list[str]:
     return sorted(p for p, n in tree.items() if n.kind == "leaf")
 
@@ -217,15 +202,16 @@ class _Program:
             self.model_trees.append((first, len(self.roots)))
         self.arrays = dict(vpos=vpos, thr=thr, is_cat=is_cat, cats=cats, left=left, right=right,
                            probs=probs, preds=preds)
+        self.slots = sorted({slot for slot, _cm in self.value_keys})
 
     def values_expr(self, features: Column) -> Column:
-        """Per row, the value each split tests (raw, or category-mapped)."""
-        if not self.value_keys:
+        """Per row, the stored value of every tested slot, null where the slot is absent.
+
+        Only plain map lookups run in the JVM; category maps are applied in the kernel.
+        """
+        if not self.slots:
             return F.array().cast("array<double>")
-        out = []
-        for slot, cm in self.value_keys:
-            out.append(raw_value(features, slot) if cm < 0 else category_value(features, slot, self.cat_maps[cm]))
-        return F.array(*out)
+        return F.array(*[stored_value(features, s).cast("double") for s in self.slots])
 
 
 def _decode(model: ForestModel, class_index: Column) -> Column:
@@ -268,6 +254,34 @@ class ForestKernel:
         for n, p in enumerate(a["probs"]):
             self.probs[n, : len(p)] = p
         self.preds = np.asarray(a["preds"], dtype=np.float64)
+        self.cat_keys = []
+        for m in prog.cat_maps:
+            items = sorted(m.items())
+            self.cat_keys.append((np.asarray([k for k, _c in items], dtype=np.float64),
+                                  np.asarray([float(c) for _k, c in items], dtype=np.float64)))
+
+    def tested_values(self, stored: np.ndarray) -> np.ndarray:
+        """Map stored slot values (NaN = absent) to the values the splits test.
+
+        Raw slots read absent as 0.0. Category-mapped slots map a stored value to its
+        category, an unseen value to the extra category, and an absent slot to 0.
+        """
+        pos = {slot: i for i, slot in enumerate(self.prog.slots)}
+        out = np.zeros((stored.shape[0], len(self.prog.value_keys)))
+        for j, (slot, cm) in enumerate(self.prog.value_keys):
+            raw = stored[:, pos[slot]]
+            absent = np.isnan(raw)
+            if cm < 0:
+                out[:, j] = np.where(absent, 0.0, raw)
+                continue
+            keys, cats = self.cat_keys[cm]
+            at = np.searchsorted(keys, raw)
+            inside = at < len(keys)
+            hit = inside & (keys[np.minimum(at, len(keys) - 1)] == raw) if len(keys) else np.zeros(len(raw), bool)
+            mapped = np.where(hit, cats[np.minimum(at, max(len(keys) - 1, 0))] if len(keys) else 0.0,
+                              float(len(keys)))
+            out[:, j] = np.where(absent, 0.0, mapped)
+        return out
 
     def leaves(self, values: np.ndarray) -> np.ndarray:
         n = values.shape[0]
@@ -286,7 +300,8 @@ class ForestKernel:
             idx = np.where(inner, np.where(go_left, self.left[idx], self.right[idx]), idx)
         return idx
 
-    def predict(self, values: np.ndarray) -> dict[str, np.ndarray]:
+    def predict(self, stored: np.ndarray) -> dict[str, np.ndarray]:
+        values = self.tested_values(stored)
         leaves = self.leaves(values)
         out: dict[str, np.ndarray] = {}
         for mi, m in enumerate(self.models):
@@ -321,9 +336,9 @@ def score_forests(
 ) -> DataFrame:
     """Add ``out_col``: an array of one prediction struct per model, in model order.
 
-    The JVM extracts each tested slot once per row (built-in expressions, with the
-    models' category maps); a vectorised kernel walks every tree for a whole Arrow
-    batch in the task; decoding back to labels is again a built-in expression. The
+    The JVM extracts each tested slot once per row with built-in map lookups; a
+    vectorised kernel applies the models' category maps and walks every tree for a
+    whole Arrow batch in the task; decoding back to labels is again a built-in expression. The
     work is partitioned like the input: no shuffle, and streams work the same way.
     ``keep`` limits the columns carried through (default: all but the features).
     """
@@ -338,15 +353,17 @@ def score_forests(
         else:
             fields += [T.StructField(f"_c{mi}", T.IntegerType()), T.StructField(f"_p{mi}", T.DoubleType())]
     schema = T.StructType([f for f in staged.schema.fields if f.name in keep] + fields)
-    n_values = len(prog.value_keys)
+    n_slots = len(prog.slots)
 
     def run(batches):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            values = np.asarray(np.vstack(pdf["_values"].to_numpy()), dtype=np.float64) if n_values else \
-                np.zeros((len(pdf), 0))
-            res = kernel.predict(values.reshape(len(pdf), n_values))
+            stored = np.zeros((len(pdf), 0))
+            if n_slots:
+                stored = np.asarray(np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["_values"]]),
+                                    dtype=np.float64)
+            res = kernel.predict(stored.reshape(len(pdf), n_slots))
             out = pdf[keep].copy()
             for name, arr in res.items():
                 out[name] = arr
