@@ -81,20 +81,26 @@ def decode_index(labels: list[float], index_col: str) -> F.Column:
     return F.try_element_at(F.create_map(*pairs), F.col(index_col).cast("int"))
 
 
-def export_nodes(spark: SparkSession, forests: dict[str, object], root: str, max_depth: int) -> DataFrame:
+def export_nodes(spark: SparkSession, forests: dict[str, object], root: str, max_depth: int,
+                 threads: int = 8) -> DataFrame:
     """Node rows of fitted forests: ``model_id, tree_id, path, kind, feature, ...``.
 
-    Each forest is saved under ``root`` (shared storage); its node data is read back
-    and paths are derived with one join per tree level (depth is bounded).
+    Each forest is saved under ``root`` (shared storage, saves run concurrently); the
+    node data of all of them is read back in one scan, and paths are derived with
+    one join per tree level (depth is bounded), both children in one pass.
     """
-    parts = []
-    for mid, model in forests.items():
-        path = f"{root.rstrip('/')}/{mid}"
-        model.write().save(path)
-        parts.append(spark.read.parquet(f"{path}/data").withColumn("model_id", F.lit(mid)))
-    data = parts[0]
-    for p in parts[1:]:
-        data = data.unionByName(p)
+    from concurrent.futures import ThreadPoolExecutor
+
+    base = root.rstrip("/")
+
+    def save(item):
+        mid, model = item
+        model.write().save(f"{base}/{mid}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(forests)))) as pool:
+        list(pool.map(save, forests.items()))
+    data = spark.read.parquet(*[f"{base}/{mid}/data" for mid in forests])
+    data = data.withColumn("model_id", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/data/[^/]+$", 1))
     nd = data.select(
         "model_id", F.col("treeID").cast("int").alias("tree_id"),
         F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
@@ -110,8 +116,11 @@ def export_nodes(spark: SparkSession, forests: dict[str, object], root: str, max
     paths = frontier
     for _ in range(max_depth):
         step = frontier.join(links, [*keys, "id"])
-        frontier = step.select(*keys, F.col("left").alias("id"), F.concat("path", F.lit("l")).alias("path")) \
-            .unionByName(step.select(*keys, F.col("right").alias("id"), F.concat("path", F.lit("r")).alias("path")))
+        children = F.array(
+            F.struct(F.col("left").alias("id"), F.concat("path", F.lit("l")).alias("path")),
+            F.struct(F.col("right").alias("id"), F.concat("path", F.lit("r")).alias("path")),
+        )
+        frontier = step.select(*keys, F.inline(children))
         paths = paths.unionByName(frontier)
     j = paths.join(nd, [*keys, "id"])
     is_leaf = F.col("left") < 0

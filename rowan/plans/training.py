@@ -32,7 +32,7 @@ from rowan.sources.tables import Tables
 LAYOUT = DEFAULT_LAYOUT
 TARGETS = ts.DEFAULT_TARGETS
 PARITY_ITEM = 10
-FIT_THREADS = 4
+MAX_FIT_THREADS = 32
 ROWS_PER_FIT_TASK = 100
 
 
@@ -122,6 +122,11 @@ def split_examples(spark: SparkSession, folder: str, items=TARGETS) -> DataFrame
     return materialize(ex, run_folder(spark, "split_examples"))
 
 
+def fit_threads(spark: SparkSession, n: int) -> int:
+    """Concurrent fits: enough to keep the cluster's cores busy, bounded on the driver."""
+    return max(1, min(n, spark.sparkContext.defaultParallelism, MAX_FIT_THREADS))
+
+
 def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams(),
               regression: bool = False) -> dict[int, ItemFit]:
     """One pipeline fit per item on its training rows, a few fits at a time."""
@@ -139,7 +144,7 @@ def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams
         pm = ml.forest_pipeline(params, regression).fit(train)
         return ItemFit(item, pm, counts.get((item, "train"), 0), counts.get((item, "test"), 0))
 
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+    with ThreadPoolExecutor(max_workers=fit_threads(split.sparkSession, len(present))) as pool:
         return {f.item_id: f for f in pool.map(fit, present)}
 
 
@@ -249,7 +254,7 @@ def _parity_items(spark: SparkSession, folder: str, items):
         r = parity(spark, f, nodes, _test_rows(split, f.item_id)).collect()[0]
         return f, r["rows"], r["diffs"]
 
-    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
         out = list(pool.map(check, [fits[i] for i in sorted(fits)]))
     return split, nodes, out
 
