@@ -177,13 +177,15 @@ def exported_scores(spark: SparkSession, fit: ItemFit, nodes: DataFrame, rows: D
 
 
 def parity(spark: SparkSession, fit: ItemFit, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """``model_id, rows, diffs``: rows whose exported and native decoded predictions differ."""
-    native = native_predictions(fit, rows).select("item_id", "user_id", "features", "native")
-    both = exported_scores(spark, fit, nodes, native, ["item_id", "user_id", "native"])
+    """``model_id, rows, diffs, correct``: rows whose exported and native decoded
+    predictions differ, and rows the native model gets right, in one pass."""
+    native = native_predictions(fit, rows).select("item_id", "user_id", "label", "features", "native")
+    both = exported_scores(spark, fit, nodes, native, ["item_id", "user_id", "label", "native"])
     return both.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(~F.col("exported").eqNullSafe(F.col("native")), 1)).alias("diffs"),
-    ).select(F.lit(fit.model_id).alias("model_id"), "rows", "diffs")
+        F.count(F.when(F.col("native") == F.col("label"), 1)).alias("correct"),
+    ).select(F.lit(fit.model_id).alias("model_id"), "rows", "diffs", "correct")
 
 
 def _test_rows(split: DataFrame, item: int) -> DataFrame:
@@ -201,10 +203,13 @@ def fit_indexed_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per target item: label count, categorical slots, trees, test rows and test error."""
     split = split_examples(spark, folder)
     fits = fit_items(split, TARGETS)
-    rows = []
-    for item, f in sorted(fits.items()):
-        rows.append((item, len(ml.label_list(f.model)), len(ml.category_maps(f.model)),
-                     ml.forest_of(f.model).getNumTrees, f.test_rows, _test_error(f, split)))
+
+    def summary(f: ItemFit) -> tuple:
+        return (f.item_id, len(ml.label_list(f.model)), len(ml.category_maps(f.model)),
+                ml.forest_of(f.model).getNumTrees, f.test_rows, _test_error(f, split))
+
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
+        rows = list(pool.map(summary, [fits[i] for i in sorted(fits)]))
     return spark.createDataFrame(
         rows, "item_id bigint, num_labels int, categorical_slots int, num_trees int, test_rows bigint, test_error double"
     )
@@ -252,7 +257,8 @@ def _parity_items(spark: SparkSession, folder: str, items):
 
     def check(f: ItemFit) -> tuple:
         r = parity(spark, f, nodes, _test_rows(split, f.item_id)).collect()[0]
-        return f, r["rows"], r["diffs"]
+        error = 1.0 - r["correct"] / r["rows"] if r["rows"] else 0.0
+        return f, r["rows"], r["diffs"], error
 
     with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
         out = list(pool.map(check, [fits[i] for i in sorted(fits)]))
@@ -262,14 +268,14 @@ def _parity_items(spark: SparkSession, folder: str, items):
 def forest_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Item 10: test rows scored natively and from the exported tables; differences."""
     _split, _nodes, res = _parity_items(spark, folder, [PARITY_ITEM])
-    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs in res],
+    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
                                  "model_id string, rows bigint, diffs bigint")
 
 
 def item_forest_parity_all(spark: SparkSession, folder: str) -> DataFrame:
     """Parity of the exported forests of all target items."""
     _split, _nodes, res = _parity_items(spark, folder, TARGETS)
-    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs in res],
+    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
                                  "model_id string, rows bigint, diffs bigint")
 
 
@@ -290,13 +296,14 @@ def train_item_forests(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "model_store")
     split, nodes, res = _parity_items(spark, folder, TARGETS)
     out = []
-    for f, _rows, diffs in res:
+    shapes = {r["model_id"]: r for r in ml.tree_shape(nodes).collect()} if res else {}
+    for f, _rows, diffs, error in res:
         mine = nodes.where(F.col("model_id") == f.model_id)
         publish_model(spark, VersionedStore(spark, f"{root}/{f.model_id}"), mine,
                       ml.label_rows(spark, f.model_id, ml.label_list(f.model)),
                       ml.category_rows(spark, f.model_id, ml.category_maps(f.model)))
-        shape = ml.tree_shape(mine).collect()[0]
-        out.append((f.model_id, shape["num_trees"], shape["nodes"], shape["leaves"], _test_error(f, split), diffs))
+        shape = shapes[f.model_id]
+        out.append((f.model_id, shape["num_trees"], shape["nodes"], shape["leaves"], error, diffs))
     return spark.createDataFrame(
         out, "model_id string, num_trees int, nodes int, leaves int, test_error double, diffs bigint"
     )

@@ -1,4 +1,4 @@
-"""Cleaning and profile features: DuckDB reference SQL, worked examples, odd rows."""
+"""Cleaning and profile features: DuckDB expected-result SQL, worked examples, odd rows."""
 
 from __future__ import annotations
 
@@ -26,13 +26,13 @@ SQL_CHECKED = [
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_expected_sql(spark, small_dir, name):
     assert_same(getattr(jobs, name)(spark, small_dir), sql_text(name), small_dir)
 
 
 @pytest.mark.parametrize("name", ["quarantine_viewers", "latest_ratings", "genre_affinity", "encode_occupation",
                                   "user_profiles", "libsvm_lines"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), sql_text(name), odd_dir)
 
 

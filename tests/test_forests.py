@@ -80,7 +80,7 @@ def test_current_forests_counts_stale_trees(spark):
                                   "parse_forest_records", "describe_forest", "decode_labels", "forest_records",
                                   "store_profiles"])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_store_and_forest_jobs_match_reference_sql(spark, name, scale):
+def test_store_and_forest_jobs_match_expected_sql(spark, name, scale):
     import os
 
     from oracle import assert_same, sql_text
