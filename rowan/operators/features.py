@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowan.functions.numbers import quantize
 from rowan.layout import DEFAULT_LAYOUT, ProfileLayout
-from rowan.operators.quality import MAX_CATALOG, distinct_viewers, vocabulary_codes
+from rowan.operators.quality import distinct_viewers, vocabulary_codes
 from rowan.session import bounded_broadcast
 
 ENTRY_TYPE = "array<struct<key:int,value:double>>"
@@ -21,7 +21,7 @@ ENTRY_TYPE = "array<struct<key:int,value:double>>"
 
 def genre_flags(catalog: DataFrame) -> DataFrame:
     """``(item_id, genre_flags)`` of the catalog, broadcast after a size check."""
-    return bounded_broadcast(catalog.select("item_id", "genre_flags"), MAX_CATALOG)
+    return bounded_broadcast(catalog.select("item_id", "genre_flags"))
 
 
 def flag(flags: Column, g: int) -> Column:
@@ -85,7 +85,7 @@ def ratings_with_genres(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     genres = catalog.select(
         "item_id", F.posexplode("genre_flags").alias("genre", "_flag")
     ).where(F.col("_flag") == 1).select("item_id", "genre")
-    genres = bounded_broadcast(genres, MAX_CATALOG * 19)
+    genres = bounded_broadcast(genres)
     return latest.join(genres, "item_id").select(
         "user_id", "item_id", "rating", F.col("genre").cast("int").alias("genre")
     )

@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from rowan.session import bounded_broadcast
 
-# The vocabulary and the catalog are small, fixed dimensions; these bounds are the
-# sizes up to which they are broadcast.
-MAX_VOCABULARY = 100_000
-MAX_CATALOG = 1_000_000
-
 RATING_MIN, RATING_MAX = 1, 5
 
 
@@ -31,7 +26,7 @@ def vocabulary_codes(occupations: DataFrame) -> DataFrame:
         F.col("line").cast("int").alias("occupation_code"),
         F.col("name").alias("vocab_name"),
     )
-    return bounded_broadcast(vocab, MAX_VOCABULARY)
+    return bounded_broadcast(vocab)
 
 
 def distinct_viewers(viewers: DataFrame) -> DataFrame:
@@ -77,7 +72,7 @@ def valid_viewer_ids(viewer_status: DataFrame) -> DataFrame:
 
 
 def catalog_ids(catalog: DataFrame) -> DataFrame:
-    return bounded_broadcast(catalog.select("item_id"), MAX_CATALOG)
+    return bounded_broadcast(catalog.select("item_id"))
 
 
 def rating_in_range(rating: Column) -> Column:

@@ -7,10 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have and still be broadcast explicitly.
-# Above it the join falls back to a shuffle join (and AQE may still broadcast
-# at runtime if the measured size turns out small).
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest estimated size a dimension may have and still be broadcast explicitly.
+# Above it the join falls back to a shuffle join (and AQE may still broadcast at
+# runtime if the measured size turns out small).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,14 +40,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/rowan/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the DataFrame is
-    returned unhinted, so Spark plans a shuffle join instead.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    Beyond the bound the DataFrame is returned unhinted, so Spark plans a shuffle
+    join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
