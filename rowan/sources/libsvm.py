@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowan.functions.vectors import vector_to_map
+from rowan.functions.vectors import vector_size, vector_to_map
 from rowan.sources.store import VersionedStore, list_dirs, new_label, rename
 
 # Lines per output file; a hot item is split over several files, others get one.
@@ -66,8 +66,6 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     if num_features is not None:
         reader = reader.option("numFeatures", num_features)
     df = reader.load(path)
-    from rowan.functions.vectors import vector_size
-
     return df.select(
         "label",
         vector_to_map(F.col("features")).alias("features"),
