@@ -29,8 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on node rows compiled into one scoring plan.
-MAX_MODEL_NODES = 200_000
+# Upper bound on node rows read to the driver for one scoring plan, and on the nodes
+# one kernel pass holds (larger sets of models are scored in several passes).
+MAX_MODEL_NODES = 2_000_000
+MAX_KERNEL_NODES = 200_000
 MAX_LINEAR_WIDTH = 100_000
 MAX_CENTRES = 10_000
 
@@ -326,6 +328,24 @@ class ForestKernel:
         return out
 
 
+def _node_count(m: ForestModel) -> int:
+    return sum(len(t) for t in m.trees)
+
+
+def model_groups(models: list[ForestModel], max_nodes: int) -> list[list[ForestModel]]:
+    """Consecutive groups of models holding at most ``max_nodes`` nodes each."""
+    groups: list[list[ForestModel]] = [[]]
+    size = 0
+    for m in models:
+        n = _node_count(m)
+        if groups[-1] and size + n > max_nodes:
+            groups.append([])
+            size = 0
+        groups[-1].append(m)
+        size += n
+    return [g for g in groups if g]
+
+
 def score_forests(
     df: DataFrame,
     models: list[ForestModel],
@@ -333,6 +353,35 @@ def score_forests(
     vote: str = "soft",
     out_col: str = "_preds",
     keep: list[str] | None = None,
+    max_kernel_nodes: int = MAX_KERNEL_NODES,
+) -> DataFrame:
+    """Add ``out_col``: an array of one prediction struct per model, in model order.
+
+    Models are scored in groups of at most ``max_kernel_nodes`` nodes, one kernel
+    pass per group over the same rows (no shuffle); the groups' predictions are
+    concatenated in model order.
+    """
+    keep = [c for c in df.columns if c != features_col] if keep is None else list(keep)
+    groups = model_groups(models, max_kernel_nodes)
+    if len(groups) <= 1:
+        return _score_group(df, models, features_col, vote, out_col, keep)
+    cur = df.select(*dict.fromkeys(keep + [features_col]))
+    names = []
+    for gi, group in enumerate(groups):
+        name = f"{out_col}_{gi}"
+        cur = _score_group(cur, group, features_col, vote, name, [c for c in cur.columns if c != features_col]
+                           + [features_col])
+        names.append(name)
+    return cur.select(*keep, F.concat(*[F.col(n) for n in names]).alias(out_col))
+
+
+def _score_group(
+    df: DataFrame,
+    models: list[ForestModel],
+    features_col: str,
+    vote: str,
+    out_col: str,
+    keep: list[str],
 ) -> DataFrame:
     """Add ``out_col``: an array of one prediction struct per model, in model order.
 
@@ -344,7 +393,6 @@ def score_forests(
     """
     prog = _Program(models)
     kernel = ForestKernel(prog, models, vote)
-    keep = [c for c in df.columns if c != features_col] if keep is None else list(keep)
     staged = df.select(*keep, prog.values_expr(F.col(features_col)).alias("_values"))
     fields = []
     for mi, m in enumerate(models):

@@ -7,6 +7,8 @@ salt, never gathered into one task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rowan.sources.store import VersionedStore, list_dirs, new_label, rename
 
 # Lines per output file; a hot item is split over several files, others get one.
 ROWS_PER_FILE = 250_000
+RENAME_THREADS = 16
 
 
 def new_version_label() -> str:
@@ -38,9 +41,14 @@ def write_item_folders(lines: DataFrame, store: VersionedStore, rows_per_file: i
     out = keyed.select("item_id", "line", F.pmod(hashed, F.col("_files")).alias("_salt"))
     out.repartition("item_id", "_salt").drop("_salt").write.partitionBy("item_id").text(path)
     spark = lines.sparkSession
-    for name in list_dirs(spark, path):
-        if name.startswith("item_id="):
-            rename(spark, f"{path}/{name}", f"{path}/{name[len('item_id='):]}")
+    folders = [n for n in list_dirs(spark, path) if n.startswith("item_id=")]
+
+    def bare(name: str) -> None:
+        rename(spark, f"{path}/{name}", f"{path}/{name[len('item_id='):]}")
+
+    # Folder renames are metadata operations; issue them concurrently.
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(bare, folders))
     store.mark_complete(label)
     return label
 

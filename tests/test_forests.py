@@ -138,3 +138,19 @@ def test_rank_long_form_agrees(spark, small_dir):
         return sorted(tuple(r) for r in df.select("user_id", "item_id", "rank").collect())
 
     assert keyed(long_rank) == keyed(arr_rank)
+
+
+def test_grouped_scoring_equals_single_pass(spark, small_dir):
+    from rowan.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    models = jobs.load_item_forests(t, list(range(1, 11)))
+    ordered = [models[i] for i in sorted(models)]
+    profiles = jobs.stored_profiles(t).select("user_id", "features")
+
+    def preds(df):
+        return sorted((r["user_id"], tuple((p["class_index"], p["score"]) for p in r["_preds"])) for r in df.collect())
+
+    single = score_forests(profiles, ordered)
+    grouped = score_forests(profiles, ordered, max_kernel_nodes=1500)
+    assert preds(grouped) == preds(single)
