@@ -20,6 +20,10 @@ from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
 
 
+# How long after a request's arrival a redelivered copy is still recognised.
+DEDUPE_WINDOW = "7 days"
+
+
 def _batch_label(batch_id: int) -> str:
     return f"{batch_id:020d}"
 
@@ -52,17 +56,22 @@ def answer_requests(
     request_schema,
     recommendations: DataFrame,
     root: str,
+    dedupe_window: str = DEDUPE_WINDOW,
 ) -> DataFrame:
     """Stream request files from ``requests_folder``; answer each request id once.
 
     ``recommendations`` is a static ``(user_id, item_id, score)`` table, one row per
-    stored profile. Redeliveries are dropped by request id (streaming state); late
-    requests are answered. Answers and unanswerable requests (no user, no profile)
-    go to separate sink tables; the answers are returned.
+    stored profile. Redeliveries are exact copies, so they are dropped by request id
+    within a watermark on ``received_at`` (the arrival order), which keeps the
+    streaming state bounded; requests received long after they were made are still
+    answered. Answers and unanswerable requests (no user, no profile) go to separate
+    sink tables; the answers are returned.
     """
     answers = VersionedStore(spark, f"{root}/answers")
     side = VersionedStore(spark, f"{root}/unanswered")
-    stream = _file_stream(spark, requests_folder, requests_glob, request_schema).dropDuplicates(["request_id"])
+    stream = (_file_stream(spark, requests_folder, requests_glob, request_schema)
+              .withWatermark("received_at", dedupe_window)
+              .dropDuplicatesWithinWatermark(["request_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         j = batch.join(recommendations, "user_id", "left")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from rowan.operators import profile_store as ps
@@ -10,7 +13,9 @@ from rowan.sources.tables import Tables
 from rowan.streaming import jobs
 
 
-def test_request_stream_equals_batch(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_request_stream_equals_batch(spark, scale):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     streamed = jobs.score_stream(spark, small_dir)
     t = Tables(spark, small_dir)
     top = recommend.recommend_top1(spark, small_dir)
@@ -21,7 +26,9 @@ def test_request_stream_equals_batch(spark, small_dir):
     assert got == sorted(tuple(r) for r in batch.collect())
 
 
-def test_profile_stream_equals_upsert(spark, small_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_profile_stream_equals_upsert(spark, scale):
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     streamed = jobs.stream_profile_store(spark, small_dir)
     batch = ps.upsert_profiles(Tables(spark, small_dir).profile_writes)
 
