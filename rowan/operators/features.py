@@ -119,10 +119,11 @@ def user_rating_vector(latest: DataFrame) -> DataFrame:
 def item_raters(latest: DataFrame) -> DataFrame:
     """``(item_id, users, n)``: ascending distinct raters of each item.
 
+    Clean ratings hold one row per (user, item), so a plain list is already distinct.
     The result row of an item is as large as its rater list; jobs that need the
     raters at scale use the ungrouped clean ratings instead.
     """
-    return latest.groupBy("item_id").agg(F.sort_array(F.collect_set("user_id")).alias("users")).select(
+    return latest.groupBy("item_id").agg(F.sort_array(F.collect_list("user_id")).alias("users")).select(
         "item_id", "users", F.size("users").cast("bigint").alias("n")
     )
 
