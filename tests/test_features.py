@@ -136,3 +136,19 @@ def test_split_is_repeatable_and_near_fraction(spark):
     share = a.where("side = 'test'").count() / 20000
     assert 0.19 <= share <= 0.21
     assert a.exceptAll(b).count() == 0
+
+
+def test_training_sets_add_no_shuffle_or_join(spark, small_dir):
+    profiles = jobs.user_profiles(spark, small_dir)
+    examples = ts.hold_out_target(profiles, DEFAULT_LAYOUT)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert plan(examples).count("Exchange") == plan(profiles).count("Exchange")
+    assert plan(examples).count("Join") == plan(profiles).count("Join")
+
+
+def test_clean_rating_filters_reach_the_scan(spark, small_dir):
+    text = jobs.latest_ratings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(rating,1)" in text and "IsNotNull(rated_at)" in text

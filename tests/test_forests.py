@@ -154,3 +154,17 @@ def test_grouped_scoring_equals_single_pass(spark, small_dir):
     single = score_forests(profiles, ordered)
     grouped = score_forests(profiles, ordered, max_kernel_nodes=1500)
     assert preds(grouped) == preds(single)
+
+
+def test_scoring_adds_no_shuffle_or_join(spark, small_dir):
+    from rowan.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    profiles = jobs.stored_profiles(t)
+    scored = ranking.top1(ranking.item_scores(profiles, jobs.load_item_forests(t, list(range(1, 11)))))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert plan(scored).count("Exchange") == plan(profiles).count("Exchange")
+    assert "Join" not in plan(scored)
