@@ -21,7 +21,7 @@ SQL_CHECKED = [
     "ratings_with_genres", "genre_affinity", "quantize_features", "item_raters", "select_targets",
     "demographic_features", "encode_occupation", "dedupe_requests", "train_test_split",
     "user_profiles", "hold_out_target", "item_training_sets", "libsvm_lines",
-    "slice_rows", "dataset_summary", "encode_profiles", "training_sets_exclude_target",
+    "slice_rows", "dataset_summary", "encode_profiles", "training_sets_exclude_target", "user_rating_vector",
 ]
 
 

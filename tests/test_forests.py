@@ -78,7 +78,7 @@ def test_current_forests_counts_stale_trees(spark):
 
 @pytest.mark.parametrize("name", ["current_forests", "decode_profiles", "upsert_profiles", "lookup_profiles",
                                   "parse_forest_records", "describe_forest", "decode_labels", "forest_records",
-                                  "store_profiles"])
+                                  "store_profiles", "refresh_profiles"])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_store_and_forest_jobs_match_expected_sql(spark, name, scale):
     import os
