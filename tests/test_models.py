@@ -58,3 +58,14 @@ def test_index_tables_match_mllib_indexers(spark, small_dir):
     si = StringIndexer(inputCol="label", outputCol="o").fit(ex)
     labels = {float(x): i for i, x in enumerate(si.labelsArray[0])}
     assert {r["label"]: r["label_index"] for r in indexing.index_labels(ex).collect()} == labels
+
+
+@pytest.mark.parametrize("name", ["build_training_sets", "write_training_sets"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_written_training_sets_match_expected_sql(spark, name, scale):
+    import os
+
+    from oracle import assert_same, sql_text
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(getattr(training, name)(spark, folder), sql_text(name), folder)
