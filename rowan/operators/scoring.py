@@ -24,11 +24,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The scoring kernel is the only code that runs in Python workers; shipping this
+# module by value means executors need NumPy but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper bound on node rows read to the driver for one scoring plan, and on the nodes
 # one kernel pass holds (larger sets of models are scored in several passes).
 MAX_MODEL_NODES = 2_000_000
