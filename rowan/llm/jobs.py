@@ -10,6 +10,7 @@ from rowan.llm.mixing import mix_sources, tempered_weights
 from rowan.llm.quality import fit_quality, score_quality
 from rowan.llm.sharding import shard_of, shuffle_into_shards
 from rowan.llm.toxicity import fit_toxicity, score_toxicity
+from rowan.llm.vector_search import quantize, search
 from rowan.sources.tables import read_table
 
 N_SHARDS = 24
@@ -70,3 +71,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return search(vectors, vectors.where("vec_id % 50 = 0"), "vec_id", "vector", 5)
