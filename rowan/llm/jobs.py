@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowan.llm.decontamination import find_benchmark_items
 from rowan.llm.language_id import fit_languages, identify_languages
 from rowan.llm.mixing import mix_sources, tempered_weights
 from rowan.llm.quality import fit_quality, score_quality
@@ -77,3 +78,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return search(vectors, vectors.where("vec_id % 50 = 0"), "vec_id", "vector", 5)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
