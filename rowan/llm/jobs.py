@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowan.llm.decontamination import find_benchmark_items
+from rowan.llm.jaccard_join import join_similar
 from rowan.llm.language_id import fit_languages, identify_languages
 from rowan.llm.mixing import mix_sources, tempered_weights
 from rowan.llm.quality import fit_quality, score_quality
@@ -83,3 +84,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs are 85 % the same."""
+    return join_similar(read_table(spark, folder, "documents"), n=4, percent=85)
