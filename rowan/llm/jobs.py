@@ -10,6 +10,7 @@ from rowan.llm.jaccard_join import join_similar
 from rowan.llm.language_id import fit_languages, identify_languages
 from rowan.llm.mixing import mix_sources, tempered_weights
 from rowan.llm.quality import fit_quality, score_quality
+from rowan.llm.repeated_text import remove_repeated_text
 from rowan.llm.sharding import shard_of, shuffle_into_shards
 from rowan.llm.toxicity import fit_toxicity, score_toxicity
 from rowan.llm.vector_search import quantize, search
@@ -89,3 +90,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs are 85 % the same."""
     return join_similar(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents hold already, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeated_text(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
