@@ -3,8 +3,9 @@
 Most of a corpus occurs once, so the first step finds what may not. Each string of
 ``LENGTH`` bytes is named by the smallest hash of the byte runs in it, its anchor. Equal
 strings have equal anchors, and neighbouring strings mostly share one, so a document has
-few. Only pieces of text whose anchor occurs in several documents go on. They are dealt out
-by anchor, so that all occurrences of a string meet, and are worked through in shards: a
+few. The strings with one anchor lie in one piece of text. Where a smaller document has the
+same piece, all of it repeats. Only pieces that differ from others with their anchor go on:
+they are dealt out by anchor, so that equal strings meet, and worked through in shards. A
 suffix array by Larsson-Sadakane refinement and Kasai's common prefixes tell which strings
 are equal. Where one anchor fills more than one shard, the strings of the earlier shards are
 merged in by binary search.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ BLOCK = 1 << 20  # anchors that a task gathers before it passes them on
 SHARD_BYTES = 4 << 20
 CHAIN = 64
 NO_KEY = -(2**63)
+SHORT = np.uint64(16)  # hashes are passed on with 48 bits
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -54,18 +57,36 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return low[starts[:-1]], starts
 
 
+def piece_names(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """A hash of each piece: the text of all strings between two starts."""
+    ends = starts[1:] - 1 + LENGTH
+    return np.array([xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())], np.uint64) >> SHORT
+
+
+def shorten(hashes: np.ndarray) -> bytes:
+    """The lower 6 bytes of each hash."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def lengthen(short: bytes) -> np.ndarray:
+    full = np.zeros((len(short) // 6, 8), np.uint8)
+    full[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
+    return full.view("<i8").ravel()
+
+
 def gather_anchors(parts: int):
-    """Each document's anchors, in one row for each part of their range and block."""
+    """Each document's pieces by name and anchor, in one row for each part of the anchors and block."""
 
-    def deal(block: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
-        anchor = np.concatenate([a for _, a in block])
-        doc = np.repeat(np.array([d for d, _ in block], np.int64), [len(a) for _, a in block])
+    def deal(block: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        anchor, piece = (np.concatenate([b[i] for b in block]) for i in (1, 2))
+        doc = np.repeat(np.array([b[0] for b in block], np.int64), [len(b[1]) for b in block])
         part = (anchor % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         ends = np.cumsum(np.bincount(part, minlength=parts))[:-1]
         return pd.DataFrame({
             "part": range(parts),
-            "anchors": [a.tobytes() for a in np.split(anchor[order], ends)],
+            "anchors": [shorten(a) for a in np.split(anchor[order], ends)],
+            "pieces": [shorten(a) for a in np.split(piece[order], ends)],
             "docs": [d.tobytes() for d in np.split(doc[order], ends)],
         })
 
@@ -73,9 +94,11 @@ def gather_anchors(parts: int):
         block, held = [], 0
         for batch in batches:
             for doc, text in zip(batch["doc"], batch["text"]):
-                found = np.unique(anchors(as_bytes(text))[0])
-                block.append((doc, found))
-                held += len(found)
+                data = as_bytes(text)
+                anchor, starts = anchors(data)
+                piece, first = np.unique(piece_names(data, starts), return_index=True)
+                block.append((doc, anchor[first], piece))
+                held += len(piece)
                 if held >= BLOCK:
                     yield deal(block)
                     block, held = [], 0
@@ -85,32 +108,41 @@ def gather_anchors(parts: int):
     return gather
 
 
-def find_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The (doc, anchor) pairs of anchors that more than one document has."""
-    blocks = [(np.frombuffer(a, np.int64), np.frombuffer(d, np.int64)) for b in batches for a, d in zip(b["anchors"], b["docs"])]
-    if blocks:
-        anchor, doc = (np.concatenate(x) for x in zip(*blocks))
-        order = np.lexsort((doc, anchor))
-        anchor, doc = anchor[order], doc[order]
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        ends = np.append(starts[1:], len(anchor))
-        several = np.repeat(doc[starts] != doc[ends - 1], ends - starts)
-        for at in range(0, len(anchor), BLOCK):
-            keep = several[at : at + BLOCK]
-            yield pd.DataFrame({"doc": doc[at : at + BLOCK][keep], "anchor": anchor[at : at + BLOCK][keep]})
+def compare_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Which pieces of a document a smaller one has (``known``), and which differ from others (``open``)."""
+    rows = [r for b in batches for r in zip(b["anchors"], b["pieces"], b["docs"])]
+    if not rows:
+        return
+    anchor, piece = (lengthen(b"".join(r[i] for r in rows)) for i in (0, 1))
+    doc = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
+    order = np.lexsort((doc, piece, anchor))
+    anchor, piece, doc = anchor[order], piece[order], doc[order]
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+    new_piece = new_anchor | np.append(True, piece[1:] != piece[:-1])
+    group = np.cumsum(new_piece) - 1
+    known = doc > doc[new_piece][group]
+    several = np.bincount(np.cumsum(new_anchor) - 1, new_piece)[np.cumsum(new_anchor) - 1] > 1
+    for at in range(0, len(doc), BLOCK):
+        part = slice(at, at + BLOCK)
+        told = known[part] | several[part]
+        yield pd.DataFrame({"doc": doc[part][told], "piece": np.where(known[part], piece[part], ~piece[part])[told]})
 
 
 def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each shared anchor: all strings with that anchor, in one piece."""
+    """The text of open pieces, and the byte ranges of known ones, joined where they touch."""
     for batch in batches:
         rows = []
-        for doc, text, shared in zip(batch["doc"], batch["text"], batch["shared"]):
+        for doc, text, told in zip(batch["doc"], batch["text"], batch["told"]):
             data = as_bytes(text)
-            found, starts = anchors(data)
-            found = found.view(np.int64)
-            for i in np.flatnonzero(np.isin(found, shared)):
-                rows.append((found[i], doc, starts[i], data[starts[i] : starts[i + 1] - 1 + LENGTH]))
-        yield pd.DataFrame(rows, columns=["anchor", "doc", "at", "piece"])
+            anchor, starts = anchors(data)
+            names, anchor = piece_names(data, starts).view(np.int64), anchor.view(np.int64)
+            for i in np.flatnonzero(np.isin(~names, told)):
+                rows.append((anchor[i], doc, starts[i], 0, data[starts[i] : starts[i + 1] - 1 + LENGTH]))
+            known = np.isin(names, told).astype(np.int8)
+            turns = np.diff(known, prepend=0, append=0)
+            for first, last in zip(np.flatnonzero(turns > 0), np.flatnonzero(turns < 0)):
+                rows.append((anchor[first], doc, starts[first], starts[last] - 1 + LENGTH, None))
+        yield pd.DataFrame(rows, columns=["anchor", "doc", "start", "end", "piece"])
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -185,7 +217,7 @@ class Repeats:
         ``continues``: the last anchor goes on in the next shard.
         """
         code, pieces = pd.factorize(shard["piece"])
-        anchor, doc, at = (shard[c].to_numpy(np.int64) for c in ("anchor", "doc", "at"))
+        anchor, doc, at = (shard[c].to_numpy(np.int64) for c in ("anchor", "doc", "start"))
         first = np.unique(code, return_index=True)[1]
         known = doc > doc[first][code]  # a whole piece that a smaller document has, too
         length = np.array([len(p) for p in pieces])
@@ -246,6 +278,9 @@ def find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut the sorted pieces of a partition into shards and find what repeats in them."""
     repeats, waiting, held = Repeats(), [], 0
     for batch in batches:
+        known = batch["piece"].isna()
+        yield batch.loc[known, ["doc", "start", "end"]]
+        batch = batch[~known]
         for start in range(0, len(batch), 4096):
             part = batch.iloc[start : start + 4096]
             if held >= SHARD_BYTES:
@@ -272,17 +307,17 @@ def remove_repeated_text(documents: DataFrame, key: str = "doc_id", text: str =
     # Both joins need the texts dealt out by key. Without nulls they read the same exchange.
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.col(text).alias("text"))
     named = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    shared = (
-        named.mapInPandas(gather_anchors(parts), "part int, anchors binary, docs binary")
+    told = (
+        named.mapInPandas(gather_anchors(parts), "part int, anchors binary, pieces binary, docs binary")
         .repartition(parts, "part")
-        .mapInPandas(find_shared, "doc long, anchor long")
+        .mapInPandas(compare_pieces, "doc long, piece long")
         .groupBy("doc")
-        .agg(F.collect_list("anchor").alias("shared"))
+        .agg(F.collect_list("piece").alias("told"))
     )
-    pieces = texts.join(shared, "doc").select("doc", "text", "shared").mapInPandas(cut_pieces, "anchor long, doc long, at long, piece binary")
+    pieces = texts.join(told, "doc").mapInPandas(cut_pieces, "anchor long, doc long, start long, end long, piece binary")
     spans = (
         pieces.repartition("anchor")
-        .sortWithinPartitions("anchor", "doc", "at")
+        .sortWithinPartitions("anchor", "doc", "start")
         .mapInPandas(find_repeats, "doc long, start long, end long")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
