@@ -31,6 +31,9 @@ from rowan.session import materialize, run_folder
 
 COUNTER_BITS = 20
 COUNTER_PARTS = 64
+SHADOW_BITS = 1024
+# Up to this many keys (8 bytes each) are broadcast instead of dealing out the texts by key.
+BROADCAST_KEYS = 4_000_000
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -48,6 +51,20 @@ def counter_of(runs: np.ndarray) -> np.ndarray:
     return (runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def shadow(runs: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each of ``SHADOW_BITS`` places.
+
+    The shadows of two sets differ in no more places than the sets differ in n-grams.
+    """
+    places = np.bincount((runs & np.uint64(SHADOW_BITS - 1)).astype(np.int64), minlength=SHADOW_BITS)
+    return np.packbits(places & 1).view(np.int64)
+
+
+def few(keys: DataFrame) -> DataFrame:
+    """Mark written ``keys`` for broadcast if there are at most ``BROADCAST_KEYS`` of them."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def count_shingles(documents: DataFrame, n: int) -> np.ndarray:
     """How many n-grams of all documents fall on each of a fixed number of counters."""
     width = (1 << COUNTER_BITS) // COUNTER_PARTS
@@ -124,21 +141,24 @@ def join_similar(
                 reach = len(held) - math.ceil(percent * len(held) / 100) + 1 if len(held) else 0
                 order = np.lexsort((held, shared.value[counter_of(held)]))[:reach]
                 mixed = held * (held >> np.uint64(7) | np.uint64(1))
-                rows.append((len(held), np.bitwise_xor.reduce(mixed), held.sum(dtype=np.uint64), held[order].view(np.int64)))
-            out = pd.DataFrame(rows, columns=["size", "mark", "sum", "pivots"])
+                rows.append((len(held), np.bitwise_xor.reduce(mixed), held.sum(dtype=np.uint64), held[order].view(np.int64), shadow(held)))
+            out = pd.DataFrame(rows, columns=["size", "mark", "sum", "pivots", "shadow"])
             yield out.assign(doc=batch["doc"].array, mark=out["mark"].astype("uint64").to_numpy().view(np.int64), sum=out["sum"].astype("uint64").to_numpy().view(np.int64))
 
-    points = texts.mapInPandas(place, "doc long, size long, mark long, sum long, pivots array<long>")
+    points = texts.mapInPandas(place, "doc long, size long, mark long, sum long, pivots array<long>, shadow array<long>")
     points = materialize(points, f"{folder}/points")
     # Equal sets are one point, named after the smallest key.
     same = ["size", "mark", "sum"]
     names = points.where("size > 0").groupBy(same).agg(F.min("doc").alias("point"))
     names = materialize(names, f"{folder}/names")
+    copies = points.join(names, same).where("doc <> point").select("doc").distinct()
+    copies = few(materialize(copies, f"{folder}/copies"))
 
     region = Window.partitionBy("pivot")
     first = F.struct("at", "point")
     rows = (
-        points.join(names.select(F.col("point").alias("doc")), "doc", "left_semi")
+        points.where("doc is not null")
+        .join(copies, "doc", "left_anti")
         .select(F.col("doc").alias("point"), "size", F.posexplode("pivots").alias("at", "pivot"))
         .withColumn("centre", F.min(F.struct("at", "point", "size")).over(region))
         .withColumn("last", F.max(first).over(region))
@@ -146,23 +166,31 @@ def join_similar(
         .drop("last")
     )
     regions = materialize(rows, f"{folder}/regions")
-    sets = texts.join(regions.select(F.col("point").alias("doc")).distinct(), "doc", "left_semi")
-
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"point": batch["doc"], "held": [shingles(t, n).view(np.int64) for t in batch["text"]]})
 
-    sets = materialize(sets.mapInPandas(whole, "point long, held array<long>"), f"{folder}/sets")
-
     def enough(overlap: Column, one: Column, other: Column) -> Column:
         return overlap * (100 + percent) >= percent * (one + other)
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, step: str) -> DataFrame:
+        """The pairs that link; only those whose shadows are close enough need their whole sets."""
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        for side in ("a", "b"):
+            pairs = pairs.join(points.select(F.col("doc").alias(side), F.col("size").alias(f"{side}_size"), F.col("shadow").alias(f"{side}_shadow")), side)
+        differing = F.zip_with("a_shadow", "b_shadow", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        apart = F.aggregate(differing, F.lit(0), lambda n, d: n + d)
+        total = F.col("a_size") + F.col("b_size")
+        close = pairs.where(enough((total - apart) / 2, F.col("a_size"), F.col("b_size"))).select("a", "b").distinct()
+        close = materialize(close, f"{folder}/{step}-close")
+        keys = few(materialize(close.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), f"{folder}/{step}-keys"))
+        sets = texts.join(keys, "doc", "left_semi").mapInPandas(whole, "point long, held array<long>")
+        sets = materialize(sets, f"{folder}/{step}-sets")
         left = sets.select(F.col("point").alias("a"), F.col("held").alias("of_a"))
         right = sets.select(F.col("point").alias("b"), F.col("held").alias("of_b"))
         overlap = F.size(F.array_intersect("of_a", "of_b"))
-        return pairs.join(left, "a").join(right, "b").where(enough(overlap, F.size("of_a"), F.size("of_b"))).select("a", "b")
+        links = close.join(left, "a").join(right, "b").where(enough(overlap, F.size("of_a"), F.size("of_b")))
+        return materialize(links.select("a", "b"), f"{folder}/{step}-links")
 
     # At most this many n-grams can be common: those from the first common one on.
     rest = F.col("size") - F.col("at")
@@ -170,7 +198,7 @@ def join_similar(
     around = regions.where(
         (F.col("point") != F.col("centre.point")) & enough(F.least(rest, centre_rest), F.col("size"), F.col("centre.size"))
     )
-    links = materialize(verified(around.select(F.col("point").alias("a"), F.col("centre.point").alias("b"))), f"{folder}/centres")
+    links = verified(around.select(F.col("point").alias("a"), F.col("centre.point").alias("b")), "centres")
     groups = connected(links, f"{folder}/first")
 
     placed = (
@@ -200,7 +228,7 @@ def join_similar(
         & (F.struct("size", "point") < F.struct("b_size", "b"))
         & enough(F.least("rest", "b_rest"), F.col("size"), F.col("b_size"))
     )
-    more = materialize(verified(left_apart.select(F.col("point").alias("a"), "b")), f"{folder}/apart-links")
+    more = verified(left_apart.select(F.col("point").alias("a"), "b"), "apart")
     if not more.isEmpty():
         groups = connected(groups.toDF("a", "b").union(more), f"{folder}/second")
 
