@@ -22,8 +22,10 @@ def decode_profile_writes(profile_writes: DataFrame) -> DataFrame:
     )
 
 
-def invalid_writes(profile_writes: DataFrame) -> DataFrame:
-    return profile_writes.where(~profile_is_valid(F.col("profile")))
+def newest_writes(valid_writes: DataFrame) -> DataFrame:
+    """Each user's newest write, ties to the greater text: ``user_id, written_at, profile``."""
+    best = valid_writes.groupBy("user_id").agg(F.max(F.struct("written_at", "profile")).alias("_w"))
+    return best.select("user_id", "_w.written_at", "_w.profile")
 
 
 def upsert_profiles(profile_writes: DataFrame) -> DataFrame:
@@ -33,13 +35,8 @@ def upsert_profiles(profile_writes: DataFrame) -> DataFrame:
     map-side and carries the text; the winning text alone is parsed afterwards.
     Repeated writes and the order of the log do not change the result.
     """
-    valid = profile_writes.where(profile_is_valid(F.col("profile")))
-    best = valid.groupBy("user_id").agg(F.max(F.struct("written_at", "profile")).alias("_w"))
-    return best.select(
-        "user_id",
-        decode_profile(F.col("_w.profile")).alias("features"),
-        F.col("_w.written_at").alias("written_at"),
-    )
+    best = newest_writes(profile_writes.where(profile_is_valid(F.col("profile"))))
+    return best.select("user_id", decode_profile(F.col("profile")).alias("features"), "written_at")
 
 
 def merge_into_store(store: DataFrame, updates: DataFrame) -> DataFrame:

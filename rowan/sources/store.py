@@ -97,7 +97,8 @@ class VersionedStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.mark_complete(label)
-        return self.read(label).select(*df.columns)
+        # With its schema, because a version without rows has no file that would tell it.
+        return self.spark.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
     def read(self, label: str | None = None) -> DataFrame:
         label = label or self.latest()

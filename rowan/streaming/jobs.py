@@ -1,17 +1,20 @@
 """Structured Streaming jobs: answering recommendation requests, and keeping the
 profile store current from the profile write log.
 
-Both write each micro-batch to a folder named by its batch id and mark it complete
-last; a batch replayed after a failure finds its folder complete and is skipped, so
-with the checkpoint a restart neither loses nor repeats output.
+Each micro-batch becomes one version of a store, marked complete after all its rows are
+written. A batch that runs again after a stop finds its version complete and is skipped,
+and a version that a stop left incomplete is never read. With the checkpoint, a restart on
+the same ``root`` neither loses nor repeats output.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowan.functions.profiles import profile_is_valid
+from rowan.functions.profiles import decode_profile, profile_is_valid
 from rowan.operators import profile_store as ps
 from rowan.operators import ranking
 from rowan.plans.recommend import RANKED_ITEMS, load_item_forests
@@ -19,125 +22,121 @@ from rowan.session import materialize, run_folder
 from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
 
+FILES_PER_BATCH = 1000
+
 
-# How long after a request's arrival a redelivered copy is still recognised.
-DEDUPE_WINDOW = "7 days"
+def _follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int) -> None:
+    """Hand the new Parquet rows at ``path`` (a file or a folder of files) to ``handle``, batch by batch."""
+    # As a pattern, because a stream takes a plain path for a folder, and a table may be one file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def _batch_label(batch_id: int) -> str:
-    return f"{batch_id:020d}"
+def _batch_versions(store: VersionedStore, batch_id: int) -> list[str]:
+    return [v for v in store.complete_versions() if v.startswith(f"{batch_id:020d}-")]
 
 
-def _write_batch(store: VersionedStore, df: DataFrame, batch_id: int) -> None:
-    label = _batch_label(batch_id)
-    if store.is_complete(label):
-        return
-    df.write.mode("overwrite").parquet(store.version_path(label))
-    store.mark_complete(label)
+def _new_version(batch_id: int) -> str:
+    return f"{batch_id:020d}-{uuid.uuid4().hex}"
 
 
-def _read_batches(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
-    labels = store.complete_versions()
-    if not labels:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[store.version_path(v) for v in labels])
+def _read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
+    paths = [store.version_path(v) for v in store.complete_versions()]
+    return spark.read.schema(schema).option("basePath", store.root).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _file_stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``file_glob``, one file per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+ANSWER_SCHEMA = ("request_id bigint, user_id bigint, requested_at timestamp, received_at timestamp, source string, "
+                 "item_id bigint, score double, answered boolean, received_on date")
 
 
 def answer_requests(
     spark: SparkSession,
-    requests_folder: str,
-    requests_glob: str,
+    requests_path: str,
     request_schema,
     recommendations: DataFrame,
     root: str,
-    dedupe_window: str = DEDUPE_WINDOW,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Stream request files from ``requests_folder``; answer each request id once.
-
-    ``recommendations`` is a static ``(user_id, item_id, score)`` table, one row per
-    stored profile. Redeliveries are exact copies, so they are dropped by request id
-    within a watermark on ``received_at`` (the arrival order), which keeps the
-    streaming state bounded; requests received long after they were made are still
-    answered. Answers and unanswerable requests (no user, no profile) go to separate
-    sink tables; the answers are returned.
+    """Stream the requests at ``requests_path``; answer each request id once.
+
+    ``recommendations`` is a static ``(user_id, item_id, score)`` table, one row per stored
+    profile. Redeliveries are exact copies, so a copy is looked for only among the requests
+    received on the days of its batch; however late a request comes, it is answered. The sink
+    keeps answers (``answered=true``) apart from requests without a user or a profile. The
+    answers are returned.
     """
-    answers = VersionedStore(spark, f"{root}/answers")
-    side = VersionedStore(spark, f"{root}/unanswered")
-    stream = (_file_stream(spark, requests_folder, requests_glob, request_schema)
-              .withWatermark("received_at", dedupe_window)
-              .dropDuplicatesWithinWatermark(["request_id"]))
+    sink = VersionedStore(spark, f"{root}/answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        j = batch.join(recommendations, "user_id", "left")
-        _write_batch(answers, j.where(F.col("item_id").isNotNull())
-                     .select("request_id", "user_id", "item_id", "score"), batch_id)
-        _write_batch(side, j.where(F.col("item_id").isNull())
-                     .select("request_id", "user_id", "requested_at", "received_at", "source"), batch_id)
-
-    q = (stream.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return _read_batches(spark, answers, "request_id bigint, user_id bigint, item_id bigint, score double")
-
-
-def score_stream(spark: SparkSession, folder: str) -> DataFrame:
+        if _batch_versions(sink, batch_id):
+            return
+        # Read back in the caller's session, where adaptive execution can split a busy user.
+        path = f"{root}/received/{_new_version(batch_id)}"
+        batch.write.parquet(path)
+        rows = spark.read.schema(request_schema).parquet(path).dropDuplicates(["request_id"])
+        rows = rows.withColumn("received_on", F.to_date("received_at"))
+        first, last = rows.agg(F.min("received_on"), F.max("received_on")).first()
+        if first is not None:
+            earlier = _read_versions(spark, sink, ANSWER_SCHEMA).where(F.col("received_on").between(first, last))
+            rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
+        found = rows.join(recommendations, "user_id", "left").withColumn("answered", F.col("item_id").isNotNull())
+        sink.write(found, _new_version(batch_id), partition_by=["answered", "received_on"])
+
+    _follow(spark, requests_path, request_schema, handle, root, files_per_batch)
+    return _read_versions(spark, sink, ANSWER_SCHEMA).where("answered").select("request_id", "user_id", "item_id", "score")
+
+
+def score_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Recommendation requests answered as they arrive with the best of items 1..10.
 
-    Each stored profile is scored once into a recommendations table; the stream then
-    only looks requests up in it, so a user sending many requests costs no extra
-    scoring.
+    Each stored profile is scored once into a recommendations table; the stream then only
+    looks requests up in it, so a user sending many requests costs no extra scoring. A later
+    run on the same ``root`` goes on where the last one stopped.
     """
     t = Tables(spark, folder)
-    root = run_folder(spark, "request_stream")
+    root = root or run_folder(spark, "request_stream")
     recs = ranking.top1(ranking.item_scores(ps.upsert_profiles(t.profile_writes), load_item_forests(t, RANKED_ITEMS)))
-    recs = materialize(recs, f"{root}/recommendations")
-    return answer_requests(spark, folder, "score_requests.parquet", t.score_requests.schema, recs, root)
+    recs = materialize(recs, f"{root}/recommendations/{uuid.uuid4().hex}")
+    return answer_requests(spark, f"{folder.rstrip('/')}/score_requests.parquet", t.score_requests.schema, recs, root)
+
 
+STORE_SCHEMA = "user_id bigint, written_at timestamp, profile string"
 
-STORE_SCHEMA = "user_id bigint, features map<int,double>, written_at timestamp, profile string"
 
+def fold_versions(store: VersionedStore, schema: str = STORE_SCHEMA) -> DataFrame:
+    """Each user's newest write over all versions, ties to the greater text."""
+    return ps.newest_writes(_read_versions(store.spark, store, schema))
 
-def maintain_profile_store(spark: SparkSession, writes_folder: str, writes_glob: str, write_schema,
-                           root: str) -> DataFrame:
-    """Merge each micro-batch of profile writes into a versioned store by user_id.
 
-    The newest valid write wins, ties to the greater text; invalid writes go to a
-    quarantine table. Returns the final store.
+def maintain_profile_store(spark: SparkSession, writes_path: str, write_schema, root: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Append each micro-batch of profile writes to a versioned store, and return its current state.
+
+    A version holds the newest valid write of each user in its batch, so a batch costs what it
+    brings and not what the store holds. Invalid writes go to a quarantine table.
     """
     store = VersionedStore(spark, f"{root}/store")
-    bad = VersionedStore(spark, f"{root}/quarantine")
-    stream = _file_stream(spark, writes_folder, writes_glob, write_schema)
+    quarantine = VersionedStore(spark, f"{root}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch_id)
-        if store.is_complete(label):
+        if _batch_versions(store, batch_id):
             return
         valid = F.coalesce(profile_is_valid(F.col("profile")), F.lit(False))
-        _write_batch(bad, batch.where(~valid), batch_id)
-        previous = store.latest()
-        current = store.read(previous) if previous else spark.createDataFrame([], STORE_SCHEMA)
-        updates = batch.where(valid).select("user_id", "written_at", "profile")
-        merged = ps.merge_into_store(current, updates)
-        _write_batch(store, merged.select("user_id", "features", "written_at", "profile"), batch_id)
-
-    q = (stream.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", f"{root}/checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    latest = store.latest()
-    final = store.read(latest) if latest else spark.createDataFrame([], STORE_SCHEMA)
-    return final.select("user_id", "features", "written_at")
-
-
-def stream_profile_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile store kept current from the write log read as a stream."""
-    t = Tables(spark, folder)
-    return maintain_profile_store(spark, folder, "profile_writes.parquet", t.profile_writes.schema,
-                                  run_folder(spark, "profile_stream"))
+        if not _batch_versions(quarantine, batch_id):
+            quarantine.write(batch.where(~valid), _new_version(batch_id))
+        store.write(ps.newest_writes(batch.where(valid)), _new_version(batch_id))
+
+    _follow(spark, writes_path, write_schema, handle, root, files_per_batch)
+    return fold_versions(store).select("user_id", decode_profile(F.col("profile")).alias("features"), "written_at")
+
+
+def stream_profile_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The profile store kept current from the write log read as a stream.
+
+    A later run on the same ``root`` goes on where the last one stopped.
+    """
+    return maintain_profile_store(spark, f"{folder.rstrip('/')}/profile_writes.parquet",
+                                  Tables(spark, folder).profile_writes.schema, root or run_folder(spark, "profile_stream"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowan.operators import profile_store as ps
@@ -36,3 +37,51 @@ def test_profile_stream_equals_upsert(spark, scale):
         return sorted((r["user_id"], r["written_at"], tuple(sorted(r["features"].items()))) for r in df.collect())
 
     assert norm(streamed) == norm(batch)
+
+
+def _split(table, path: str, order: str) -> None:
+    """Write ``table`` as a folder of single files that arrive in the wrong order, one of them twice."""
+    rows = table.withColumn("part", F.ntile(3).over(Window.orderBy(F.desc(order)))).cache()
+    for part in (1, 2, 3, 1):
+        rows.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(path)
+    rows.unpersist()
+
+
+def _lose_last_commit(root: str) -> None:
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_request_stream_over_late_files_copies_and_a_restart(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    requests, root = str(tmp_path / "requests"), str(tmp_path / "root")
+    _split(t.score_requests, requests, "received_at")
+    known = t.score_requests.where("user_id % 2 = 1").select("user_id").distinct()
+    recommendations = known.select("user_id", F.lit(3).cast("long").alias("item_id"), F.lit(4.0).alias("score"))
+    want = sorted(r[0] for r in t.score_requests.join(known, "user_id").select("request_id").distinct().collect())
+
+    def answered():
+        found = jobs.answer_requests(spark, requests, t.score_requests.schema, recommendations, root, files_per_batch=1)
+        return sorted(r["request_id"] for r in found.collect())
+
+    assert answered() == want
+    _lose_last_commit(root)
+    assert answered() == want
+
+
+def test_profile_stream_over_late_files_copies_and_a_restart(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    writes, root = str(tmp_path / "writes"), str(tmp_path / "root")
+    _split(t.profile_writes, writes, "written_at")
+    want = sorted((r["user_id"], r["written_at"]) for r in ps.upsert_profiles(t.profile_writes).collect())
+
+    def stored():
+        found = jobs.maintain_profile_store(spark, writes, t.profile_writes.schema, root, files_per_batch=1)
+        return sorted((r["user_id"], r["written_at"]) for r in found.collect())
+
+    assert stored() == want
+    _lose_last_commit(root)
+    assert stored() == want
