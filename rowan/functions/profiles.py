@@ -40,10 +40,12 @@ def profile_is_valid(profile: Column) -> Column:
     slots = F.transform(keys, lambda k: k.try_cast("int"))
     fits = F.forall(slots, lambda s: s.isNotNull())
     unique = F.size(F.array_distinct(slots)) == F.size(slots)
+    values = F.transform(entries, lambda e: F.substring_index(e, ":", -1).try_cast("double"))
+    finite = F.forall(values, lambda v: F.abs(v) < float("inf"))
     return (
         F.when(profile.isNull(), F.lit(False))
         .when(profile == "", F.lit(True))
-        .otherwise(well_formed & fits & unique)
+        .otherwise(well_formed & fits & unique & finite)
     )
 
 

@@ -17,7 +17,7 @@ def test_decode_accepts_and_rejects(spark):
         (" 40:2.0,41:1", True, {40: 2.0, 41: 1.0}),
         ("", True, {}),
         ("x:1.0", False, None), ("12:", False, None), ("12;3.0", False, None),
-        ("7:NaN", False, None), ("1:2.0,1:3.0", False, None), (None, False, None),
+        ("7:NaN", False, None), ("1:1e999", False, None), ("1:2.0,1:3.0", False, None), (None, False, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "profile string")
     got = df.select(profile_is_valid(F.col("profile")).alias("v"), decode_profile(F.col("profile")).alias("m")) \
