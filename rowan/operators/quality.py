@@ -114,14 +114,14 @@ def latest_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFr
     """
     ok = ratings.where(rating_in_range(F.col("rating")) & F.col("rated_at").isNotNull())
     ok = ok.join(catalog_ids(catalog), "item_id", "left_semi")
-    best = ok.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("_best")
-    )
+    # Time and rating in one whole number, so that the aggregation can hash its rows.
+    packed = F.unix_micros(F.col("rated_at").cast("timestamp")) * 8 + F.col("rating")
+    best = ok.groupBy("user_id", "item_id").agg(F.max(packed).alias("_best"))
     best = best.join(valid_viewer_ids(viewer_status), "user_id", "left_semi")
     return best.select(
         "user_id", "item_id",
-        F.col("_best.rating").alias("rating"),
-        F.col("_best.rated_at").alias("rated_at"),
+        F.pmod("_best", F.lit(8)).cast("int").alias("rating"),
+        F.timestamp_micros(F.shiftright("_best", 3)).alias("rated_at"),
     )
 
 
