@@ -105,12 +105,16 @@ def training_sets_exclude_target(
 
 
 def split_hash(item_id: Column, user_id: Column, seed: int) -> Column:
-    p = SPLIT_PRIME
+    """A number below ``SPLIT_PRIME`` for each (seed, item, user), repeatable in plain SQL.
+
+    The fifth power permutes the numbers below the prime. Without it a user's numbers for
+    neighbouring items would differ by a constant, and so would tell each other's side.
+    """
+    p = F.lit(SPLIT_PRIME).cast("long")
     a1, a2, a3 = SPLIT_MULTIPLIERS
-    return F.pmod(
-        F.pmod(user_id, F.lit(p)) * a1 + F.pmod(item_id, F.lit(p)) * a2 + F.lit((seed % p) * a3),
-        F.lit(p),
-    )
+    x = F.pmod(F.pmod(user_id, p) * a1 + F.pmod(item_id, p) * a2 + F.lit((seed % SPLIT_PRIME) * a3), p)
+    square = F.pmod(x * x, p)
+    return F.pmod(F.pmod(square * square, p) * x, p)
 
 
 def split_side(item_id: Column, user_id: Column, frac_test: float = 0.2, seed: int = 12345) -> Column:

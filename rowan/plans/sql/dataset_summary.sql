@@ -45,10 +45,9 @@ examples AS (
   FROM latest l JOIN profiles p USING (user_id)),
 sided AS (
   SELECT item_id, features,
-    CASE WHEN ((user_id % 2147483647) * 1000000007::BIGINT + (item_id % 2147483647) * 998244353::BIGINT
-               + 12345::BIGINT * 754974721::BIGINT) % 2147483647 < CAST(floor(0.2 * 2147483647) AS BIGINT)
+    CASE WHEN ((x * x % 2147483647) * (x * x % 2147483647) % 2147483647) * x % 2147483647 < CAST(floor(0.2 * 2147483647) AS BIGINT)
          THEN 'test' ELSE 'train' END AS side
-  FROM examples WHERE item_id BETWEEN 1 AND 20)
+  FROM (SELECT *, ((user_id % 2147483647) * 1000000007::BIGINT + (item_id % 2147483647) * 998244353::BIGINT + 12345::BIGINT * 754974721::BIGINT) % 2147483647 AS x FROM examples WHERE item_id BETWEEN 1 AND 20))
 SELECT item_id, count(*) AS rows, count(*) FILTER (WHERE side = 'train') AS train_rows,
        count(*) FILTER (WHERE side = 'test') AS test_rows,
        CAST(max(coalesce(list_max(map_keys(features)) + 1, 0)) AS INTEGER) AS width

@@ -19,7 +19,6 @@ latest AS (
 examples AS (
   SELECT l.item_id, l.user_id FROM latest l WHERE l.item_id BETWEEN 1 AND 20)
 SELECT item_id, user_id,
-  CASE WHEN ((user_id % 2147483647) * 1000000007::BIGINT + (item_id % 2147483647) * 998244353::BIGINT
-             + 12345::BIGINT * 754974721::BIGINT) % 2147483647 < CAST(floor(0.2 * 2147483647) AS BIGINT)
+  CASE WHEN ((x * x % 2147483647) * (x * x % 2147483647) % 2147483647) * x % 2147483647 < CAST(floor(0.2 * 2147483647) AS BIGINT)
        THEN 'test' ELSE 'train' END AS side
-FROM examples
+FROM (SELECT *, ((user_id % 2147483647) * 1000000007::BIGINT + (item_id % 2147483647) * 998244353::BIGINT + 12345::BIGINT * 754974721::BIGINT) % 2147483647 AS x FROM examples)

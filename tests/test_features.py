@@ -152,3 +152,10 @@ def test_training_sets_add_no_shuffle_or_join(spark, small_dir):
 def test_clean_rating_filters_reach_the_scan(spark, small_dir):
     text = jobs.latest_ratings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(rating,1)" in text and "IsNotNull(rated_at)" in text
+
+
+def test_split_side_of_one_item_tells_nothing_about_the_next(spark):
+    sides = spark.range(20_000).select(*[(ts.split_side(F.lit(i), F.col("id")) == "test").alias(f"s{i}") for i in (4, 5)])
+    first, both = sides.agg(F.sum(F.col("s4").cast("int")), F.sum((F.col("s4") & F.col("s5")).cast("int"))).first()
+    assert abs(first / 20_000 - 0.2) < 0.01
+    assert abs(both / first - 0.2) < 0.03
