@@ -15,7 +15,3 @@ def last_segment(path: Column) -> Column:
 
 def model_id_from_path(path: Column, prefix: str = MODEL_PREFIX) -> Column:
     return F.concat(F.lit(prefix), last_segment(path))
-
-
-def model_id_for_item(item_id: Column, prefix: str = MODEL_PREFIX) -> Column:
-    return F.concat(F.lit(prefix), item_id.cast("string"))

@@ -40,8 +40,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # one kernel pass holds (larger sets of models are scored in several passes).
 MAX_MODEL_NODES = 2_000_000
 MAX_KERNEL_NODES = 200_000
-MAX_LINEAR_WIDTH = 100_000
-MAX_CENTRES = 10_000
 
 
 @dataclass
@@ -137,10 +135,6 @@ def stored_value(features: Column, slot: int) -> Column:
     return F.try_element_at(features, F.lit(slot))
 
 
-def _leaves(tree: dict[str, Node]) -> list[str]:
-    return sorted(p for p, n in tree.items() if n.kind == "leaf")
-
-
 def normalized_stats(stats: list[float], k: int) -> list[float]:
     """Leaf statistics divided by their sum (zeros when the sum is 0), as MLlib does."""
     s = list(stats) + [0.0] * (k - len(stats))

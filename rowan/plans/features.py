@@ -25,14 +25,14 @@ def _viewer_status(t: Tables) -> DataFrame:
     return quality.quarantine_viewers(t.viewers, t.occupations)
 
 
-def _latest(t: Tables, status: DataFrame | None = None) -> DataFrame:
+def clean_ratings(t: Tables, status: DataFrame | None = None) -> DataFrame:
     status = _viewer_status(t) if status is None else status
     return quality.latest_ratings(t.ratings, status, t.catalog)
 
 
 def _profile_parts(t: Tables) -> DataFrame:
     status = _viewer_status(t)
-    return feat.profile_parts(status, _latest(t, status), t.catalog, LAYOUT)
+    return feat.profile_parts(status, clean_ratings(t, status), t.catalog, LAYOUT)
 
 
 def _classified(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
@@ -63,7 +63,7 @@ def quarantine_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The clean ratings: one current rating per user and item."""
-    return _latest(Tables(spark, folder))
+    return clean_ratings(Tables(spark, folder))
 
 
 def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,30 +72,30 @@ def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_rating_count(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.user_rating_count(_latest(Tables(spark, folder)))
+    return feat.user_rating_count(clean_ratings(Tables(spark, folder)))
 
 
 def ratings_with_genres(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return feat.ratings_with_genres(_latest(t), t.catalog)
+    return feat.ratings_with_genres(clean_ratings(t), t.catalog)
 
 
 def genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return feat.genre_affinity(_latest(t), t.catalog, LAYOUT)
+    return feat.genre_affinity(clean_ratings(t), t.catalog, LAYOUT)
 
 
 def quantize_features(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return feat.quantize_features(_latest(t), t.catalog, LAYOUT)
+    return feat.quantize_features(clean_ratings(t), t.catalog, LAYOUT)
 
 
 def user_rating_vector(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.user_rating_vector(_latest(Tables(spark, folder)))
+    return feat.user_rating_vector(clean_ratings(Tables(spark, folder)))
 
 
 def item_raters(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.item_raters(_latest(Tables(spark, folder)))
+    return feat.item_raters(clean_ratings(Tables(spark, folder)))
 
 
 def demographic_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +113,12 @@ def encode_occupation(spark: SparkSession, folder: str) -> DataFrame:
     return encoded
 
 
+def profiles_from(t: Tables) -> DataFrame:
+    return _profile_parts(t).select("user_id", "features")
+
+
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return _profile_parts(Tables(spark, folder)).select("user_id", "features")
+    return profiles_from(Tables(spark, folder))
 
 
 def encode_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +127,7 @@ def encode_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return ts.select_targets(_latest(Tables(spark, folder)), ts.DEFAULT_TARGETS)
+    return ts.select_targets(clean_ratings(Tables(spark, folder)), ts.DEFAULT_TARGETS)
 
 
 def hold_out_target(spark: SparkSession, folder: str) -> DataFrame:

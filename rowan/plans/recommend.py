@@ -7,6 +7,7 @@ Forests come from ``tree_records`` (current publish of each model only) and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from rowan.operators.scoring import ForestModel, collect_forests, expand_single,
 from rowan.plans import features as feature_jobs
 from rowan.session import bounded_broadcast, materialize, run_folder
 from rowan.sources.store import VersionedStore
-from rowan.sources.tables import Tables
+from rowan.sources.tables import Tables, tables_before
 
 RANKED_ITEMS = ts.RANKED_ITEMS
 PREVIEW_ROWS = 5
@@ -157,17 +158,62 @@ def recommend_top1(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top1(_stored_item_scores(spark, folder))
 
 
+def _viewer_scores(t: Tables) -> DataFrame:
+    """Every valid viewer's profile, computed from the ratings, with its scores for items 1..10."""
+    return ranking.item_scores(feature_jobs.profiles_from(t), load_item_forests(t, RANKED_ITEMS))
+
+
 def recommend_users(spark: SparkSession, folder: str) -> DataFrame:
     """Best of items 1..10 for every valid viewer, from profiles computed from ratings.
 
     The recommendations are written as a table keyed by user_id and read back.
     """
-    t = Tables(spark, folder)
-    profiles = feature_jobs.user_profiles(spark, folder)
-    recs = ranking.top1(ranking.item_scores(profiles, load_item_forests(t, RANKED_ITEMS)))
+    recs = ranking.top1(_viewer_scores(Tables(spark, folder)))
     return materialize(recs, run_folder(spark, "recommendations"))
 
 
+def replace_recommendations(store: VersionedStore, recommendations: DataFrame) -> DataFrame:
+    """Store new recommendations in place of the last ones, and list the viewers whose item changed.
+
+    Returns ``user_id, old_item_id, new_item_id, score``; the old item is null for a viewer
+    who had none. The earlier recommendations stay readable until the new ones are complete.
+    """
+    old = store.read().select("user_id", F.col("item_id").alias("old_item_id"))
+    new = store.write(recommendations).withColumnRenamed("item_id", "new_item_id")
+    return new.join(old, "user_id", "left").where(~F.col("new_item_id").eqNullSafe(F.col("old_item_id"))).select(
+        "user_id", "old_item_id", "new_item_id", "score"
+    )
+
+
+def recommendation_changes(
+    spark: SparkSession,
+    folder: str,
+    first: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc),
+    second: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Viewers to whom ratings and forests that came in between two times bring another item."""
+    store = VersionedStore(spark, run_folder(spark, "current_recommendations"))
+    store.write(ranking.top1(_viewer_scores(tables_before(spark, folder, first))))
+    return replace_recommendations(store, ranking.top1(_viewer_scores(tables_before(spark, folder, second))))
+
+
+def backtest_recommendations(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """How viewers later rated the titles that held each rank for them at ``cutoff``.
+
+    Only titles that a viewer had not rated before count. Returns ``rank, ratings,
+    mean_rating, mean_score``.
+    """
+    past, future = tables_before(spark, folder, cutoff), Tables(spark, folder)
+    future.ratings = future.ratings.where(F.col("rated_at") >= F.lit(cutoff))
+    rated = [feature_jobs.clean_ratings(t).where(F.col("item_id").isin(list(RANKED_ITEMS))) for t in (future, past)]
+    outcomes = rated[0].join(rated[1], ["user_id", "item_id"], "left_anti").select("user_id", "item_id", "rating")
+    return ranking.rank_items(_viewer_scores(past)).join(outcomes, ["user_id", "item_id"]).groupBy("rank").agg(
+        F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"), F.avg("score").alias("mean_score")
+    )
+
+
 def test_error(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each published forest of items 1..10 on its item's examples."""
     t = Tables(spark, folder)
@@ -188,9 +234,3 @@ def prediction_preview(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS)
     first = examples.orderBy("user_id").limit(n)
     scored = ranking.score_by_own_item(first, load_item_forests(t, [10]))
     return scored.select("user_id", F.col("score").alias("prediction"), "label", "features")
-
-
-def item_model_ids(items: Sequence[int]) -> list[str]:
-    return [model_id(i) for i in items]
-
-

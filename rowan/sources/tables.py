@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "ratings",
@@ -32,3 +35,11 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def tables_before(spark: SparkSession, folder: str, time: datetime) -> Tables:
+    """The tables of ``folder`` with only the ratings and forest publishes from before ``time``."""
+    t = Tables(spark, folder)
+    t.ratings = t.ratings.where(F.col("rated_at") < F.lit(time))
+    t.tree_records = t.tree_records.where(F.col("published_at") < F.lit(time))
+    return t

@@ -19,10 +19,11 @@ from rowan.operators import profile_store as ps
 from rowan.operators import ranking
 from rowan.plans.recommend import RANKED_ITEMS, load_item_forests
 from rowan.session import materialize, run_folder
-from rowan.sources.store import VersionedStore
+from rowan.sources.store import VersionedStore, new_label
 from rowan.sources.tables import Tables
 
 FILES_PER_BATCH = 1000
+FOLDED = ".folded-"  # in the label of a version that takes the place of all before it
 
 
 def _follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int) -> None:
@@ -43,8 +44,15 @@ def _new_version(batch_id: int) -> str:
     return f"{batch_id:020d}-{uuid.uuid4().hex}"
 
 
+def _current_versions(store: VersionedStore) -> list[str]:
+    """The newest folded version, if there is one, and all that came after it."""
+    versions = store.complete_versions()
+    folded = [n for n, v in enumerate(versions) if FOLDED in v]
+    return versions[folded[-1]:] if folded else versions
+
+
 def _read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
-    paths = [store.version_path(v) for v in store.complete_versions()]
+    paths = [store.version_path(v) for v in _current_versions(store)]
     return spark.read.schema(schema).option("basePath", store.root).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -111,6 +119,21 @@ def fold_versions(store: VersionedStore, schema: str = STORE_SCHEMA) -> DataFram
     return ps.newest_writes(_read_versions(store.spark, store, schema))
 
 
+def compact_profile_store(store: VersionedStore) -> DataFrame:
+    """Fold all versions of a profile store into a new one, and return its profiles.
+
+    The new version takes the place of the others once it is complete; until then, and for
+    readers that have begun with them, they stay as they are. Versions added later count on
+    top of it. A version may hold older writes than the ones before it: the newest write of
+    a user wins wherever it is.
+    """
+    versions = _current_versions(store)
+    folded = fold_versions(store)
+    if versions and not (len(versions) == 1 and FOLDED in versions[0]):
+        folded = store.write(folded, f"{versions[-1].split(FOLDED)[0]}{FOLDED}{new_label()}")
+    return folded.select("user_id", decode_profile(F.col("profile")).alias("features"), "written_at")
+
+
 def maintain_profile_store(spark: SparkSession, writes_path: str, write_schema, root: str,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append each micro-batch of profile writes to a versioned store, and return its current state.

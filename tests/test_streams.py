@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowan.operators import profile_store as ps
 from rowan.plans import recommend
+from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
 from rowan.streaming import jobs
 
@@ -85,3 +86,11 @@ def test_profile_stream_over_late_files_copies_and_a_restart(spark, small_dir, t
     assert stored() == want
     _lose_last_commit(root)
     assert stored() == want
+    store = VersionedStore(spark, f"{root}/store")
+    for _ in range(2):
+        folded = jobs.compact_profile_store(store)
+        assert sorted((r["user_id"], r["written_at"]) for r in folded.collect()) == want
+        assert len(jobs._current_versions(store)) == 1
+    assert stored() == want
+    t.profile_writes.limit(5).withColumn("user_id", F.lit(-1).cast("long")).write.mode("append").parquet(writes)
+    assert [u for u, _ in stored()] == [-1, *(u for u, _ in want)]
