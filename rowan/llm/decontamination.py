@@ -2,9 +2,9 @@
 
 The items are held in an inverted index with BM25 weights, each item's weights scaled to
 add up to 1. Its terms are pairs of neighbouring words: single words are so common that
-nearly every passage would have to be scored. Every passage of every document is a query. Block-max WAND retrieves all items
-above a threshold without scoring the others, and word runs of the question and of the
-answer decide in the end.
+nearly every passage would have to be scored. Every passage of every document is a query.
+Block-max WAND retrieves all items above a threshold without scoring the others, and word
+runs of the question and of the answer decide in the end.
 """
 
 from __future__ import annotations
