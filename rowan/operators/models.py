@@ -149,11 +149,11 @@ def category_rows(spark: SparkSession, model_id: str, maps: dict[int, dict[float
     )
 
 
-def exported_forest(nodes: DataFrame, labels: DataFrame | None, cats: DataFrame | None,
-                    regression: bool = False) -> dict[str, ForestModel]:
+def exported_forest(nodes: DataFrame, labels: DataFrame, cats: DataFrame) -> dict[str, ForestModel]:
+    """Forests from their exported tables; one without labels predicts real values."""
     models = collect_forests(nodes, labels, cats)
     for m in models.values():
-        m.regression = regression
+        m.regression = not m.labels
     return models
 
 

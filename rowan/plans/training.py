@@ -23,8 +23,9 @@ from rowan.operators import models as ml
 from rowan.operators import quality
 from rowan.operators import training_sets as ts
 from rowan.operators.features import profile_parts
-from rowan.operators.scoring import nearest_centre_expr, score_forests
+from rowan.operators.scoring import ForestModel, nearest_centre_expr, score_forests
 from rowan.plans import features as feature_jobs
+from rowan.plans.recommend import model_id
 from rowan.session import ensure_checkpoint_dir, materialize, run_folder
 from rowan.sources import libsvm as libsvm_io
 from rowan.sources.store import VersionedStore
@@ -112,13 +113,19 @@ class ItemFit:
 
     @property
     def model_id(self) -> str:
-        return f"movie-{self.item_id}"
+        return model_id(self.item_id)
 
 
 def split_examples(spark: SparkSession, folder: str, items=TARGETS) -> DataFrame:
     """Examples of ``items`` with vectors and a repeatable side, written once."""
+    return split_profiles(feature_jobs.user_profiles(spark, folder), items)
+
+
+def split_profiles(profiles: DataFrame, items) -> DataFrame:
+    """The examples of ``items`` that ``profiles`` hold, as ``split_examples`` gives them."""
+    spark = profiles.sparkSession
     ensure_checkpoint_dir(spark)
-    ex = ts.train_test_split(_examples(spark, folder, items))
+    ex = ts.train_test_split(ts.item_training_sets(profiles, LAYOUT, list(items)))
     ex = ml.with_vectors(ex, LAYOUT.width)
     return materialize(ex, run_folder(spark, "split_examples"))
 
@@ -164,27 +171,53 @@ def export_fits(spark: SparkSession, fits: dict[int, ItemFit], params: ml.Forest
     )
 
 
-def exported_scores(spark: SparkSession, fit: ItemFit, nodes: DataFrame, rows: DataFrame,
-                    keep: list[str]) -> DataFrame:
-    """Rows scored from the exported node, label and category tables alone."""
-    mid = fit.model_id
-    models = ml.exported_forest(
-        nodes.where(F.col("model_id") == mid),
-        ml.label_rows(spark, mid, ml.label_list(fit.model)),
-        ml.category_rows(spark, mid, ml.category_maps(fit.model)),
-    )
-    scored = score_forests(rows, [models[mid]], "features", "soft", keep=keep)
-    return scored.select(*keep, F.col("_preds")[0]["score"].alias("exported"))
+def publish_model(spark: SparkSession, store: VersionedStore, nodes: DataFrame, labels: DataFrame,
+                  cats: DataFrame) -> str:
+    """Nodes, label map and category map of one model as one complete version."""
+    label = libsvm_io.new_version_label()
+    path = store.version_path(label)
+    nodes.write.parquet(f"{path}/nodes")
+    labels.write.parquet(f"{path}/labels")
+    cats.write.parquet(f"{path}/categories")
+    store.mark_complete(label)
+    return label
+
+
+def publish_fits(spark: SparkSession, fits: dict[int, ItemFit], params: ml.ForestParams, root: str,
+                 regression: bool = False) -> DataFrame:
+    """Publish each fitted forest under ``root`` as a version of its own; returns all node rows."""
+    nodes = materialize(export_fits(spark, fits, params), run_folder(spark, "exported_nodes"))
+
+    def publish(f: ItemFit) -> None:
+        publish_model(spark, VersionedStore(spark, f"{root}/{f.model_id}"), nodes.where(F.col("model_id") == f.model_id),
+                      ml.label_rows(spark, f.model_id, [] if regression else ml.label_list(f.model)),
+                      ml.category_rows(spark, f.model_id, ml.category_maps(f.model)))
+
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
+        list(pool.map(publish, fits.values()))
+    return nodes
 
 
-def parity(spark: SparkSession, fit: ItemFit, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """``model_id, rows, diffs, correct``: rows whose exported and native decoded
+def read_published(spark: SparkSession, root: str, items) -> dict[int, ForestModel]:
+    """The newest complete publish of each item's forest; items that have none are left out."""
+    stores = [VersionedStore(spark, f"{root}/{model_id(i)}") for i in items]
+    paths = [store.version_path(label) for store in stores if (label := store.latest())]
+    if not paths:
+        return {}
+    tables = [spark.read.parquet(*[f"{p}/{table}" for p in paths]) for table in ("nodes", "labels", "categories")]
+    models = ml.exported_forest(*tables)
+    return {i: models[model_id(i)] for i in items if model_id(i) in models}
+
+
+def parity(fit: ItemFit, published: ForestModel, rows: DataFrame) -> DataFrame:
+    """``model_id, rows, diffs, correct``: rows whose published and native decoded
     predictions differ, and rows the native model gets right, in one pass."""
-    native = native_predictions(fit, rows).select("item_id", "user_id", "label", "features", "native")
-    both = exported_scores(spark, fit, nodes, native, ["item_id", "user_id", "label", "native"])
+    native = native_predictions(fit, rows).select("label", "features", "native")
+    both = score_forests(native, [published], "features", "soft", keep=["label", "native"])
+    exported = F.col("_preds")[0]["score"]
     return both.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(~F.col("exported").eqNullSafe(F.col("native")), 1)).alias("diffs"),
+        F.count(F.when(~exported.eqNullSafe(F.col("native")), 1)).alias("diffs"),
         F.count(F.when(F.col("native") == F.col("label"), 1)).alias("correct"),
     ).select(F.lit(fit.model_id).alias("model_id"), "rows", "diffs", "correct")
 
@@ -248,61 +281,46 @@ def predict_native(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parity_items(spark: SparkSession, folder: str, items):
-    """Fit, export and check parity for ``items``; returns (split, nodes, results)."""
+    """Fit and publish ``items``, then check what was published; returns (nodes, results)."""
     params = ml.ForestParams()
     split = split_examples(spark, folder, items)
     fits = fit_items(split, items, params)
     if not fits:
-        return split, None, []
-    nodes = materialize(export_fits(spark, fits, params), run_folder(spark, "exported_nodes"))
+        return None, []
+    root = run_folder(spark, "model_store")
+    nodes = publish_fits(spark, fits, params, root)
+    published = read_published(spark, root, fits)
 
     def check(f: ItemFit) -> tuple:
-        r = parity(spark, f, nodes, _test_rows(split, f.item_id)).collect()[0]
+        r = parity(f, published[f.item_id], _test_rows(split, f.item_id)).collect()[0]
         error = 1.0 - r["correct"] / r["rows"] if r["rows"] else 0.0
         return f, r["rows"], r["diffs"], error
 
     with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
         out = list(pool.map(check, [fits[i] for i in sorted(fits)]))
-    return split, nodes, out
+    return nodes, out
 
 
 def forest_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Item 10: test rows scored natively and from the exported tables; differences."""
-    _split, _nodes, res = _parity_items(spark, folder, [PARITY_ITEM])
+    _nodes, res = _parity_items(spark, folder, [PARITY_ITEM])
     return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
                                  "model_id string, rows bigint, diffs bigint")
 
 
 def item_forest_parity_all(spark: SparkSession, folder: str) -> DataFrame:
     """Parity of the exported forests of all target items."""
-    _split, _nodes, res = _parity_items(spark, folder, TARGETS)
+    _nodes, res = _parity_items(spark, folder, TARGETS)
     return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
                                  "model_id string, rows bigint, diffs bigint")
 
 
-def publish_model(spark: SparkSession, store: VersionedStore, nodes: DataFrame, labels: DataFrame,
-                  cats: DataFrame) -> str:
-    """Nodes, label map and category map of one model as one complete version."""
-    label = libsvm_io.new_version_label()
-    path = store.version_path(label)
-    nodes.write.parquet(f"{path}/nodes")
-    labels.write.parquet(f"{path}/labels")
-    cats.write.parquet(f"{path}/categories")
-    store.mark_complete(label)
-    return label
-
-
 def train_item_forests(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, export and publish one forest per target item, with parity on test rows."""
-    root = run_folder(spark, "model_store")
-    split, nodes, res = _parity_items(spark, folder, TARGETS)
+    nodes, res = _parity_items(spark, folder, TARGETS)
     out = []
     shapes = {r["model_id"]: r for r in ml.tree_shape(nodes).collect()} if res else {}
     for f, _rows, diffs, error in res:
-        mine = nodes.where(F.col("model_id") == f.model_id)
-        publish_model(spark, VersionedStore(spark, f"{root}/{f.model_id}"), mine,
-                      ml.label_rows(spark, f.model_id, ml.label_list(f.model)),
-                      ml.category_rows(spark, f.model_id, ml.category_maps(f.model)))
         shape = shapes[f.model_id]
         out.append((f.model_id, shape["num_trees"], shape["nodes"], shape["leaves"], error, diffs))
     return spark.createDataFrame(
@@ -326,11 +344,10 @@ def train_export_compare(spark: SparkSession, folder: str, num_trees: int = 20)
     params = ml.ForestParams(num_trees=num_trees)
     fits = fit_items(split, [PARITY_ITEM], params)
     f = fits[PARITY_ITEM]
-    nodes = materialize(export_fits(spark, fits, params), run_folder(spark, "exported_nodes"))
-    publish_model(spark, VersionedStore(spark, run_folder(spark, "model_store") + f"/{f.model_id}"), nodes,
-                  ml.label_rows(spark, f.model_id, ml.label_list(f.model)),
-                  ml.category_rows(spark, f.model_id, ml.category_maps(f.model)))
-    diffs = parity(spark, f, nodes, _test_rows(split, PARITY_ITEM)).collect()[0]["diffs"]
+    root = run_folder(spark, "model_store")
+    nodes = publish_fits(spark, fits, params, root)
+    published = read_published(spark, root, fits)[PARITY_ITEM]
+    diffs = parity(f, published, _test_rows(split, PARITY_ITEM)).collect()[0]["diffs"]
     shape = ml.tree_shape(nodes).collect()[0]
     return spark.createDataFrame(
         [(f.model_id, shape["num_trees"], f.train_rows, f.test_rows, _test_error(f, split),
