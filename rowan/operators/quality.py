@@ -102,6 +102,18 @@ def quarantine_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: Da
     )
 
 
+def newest_ratings(valid: DataFrame) -> DataFrame:
+    """The newest of the valid ratings for each (user_id, item_id); at equal times the greatest."""
+    # Time and rating in one whole number, so that the aggregation can hash its rows.
+    packed = F.unix_micros(F.col("rated_at").cast("timestamp")) * 8 + F.col("rating")
+    best = valid.groupBy("user_id", "item_id").agg(F.max(packed).alias("_best"))
+    return best.select(
+        "user_id", "item_id",
+        F.pmod("_best", F.lit(8)).cast("int").alias("rating"),
+        F.timestamp_micros(F.shiftright("_best", 3)).alias("rated_at"),
+    )
+
+
 def latest_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFrame) -> DataFrame:
     """The clean ratings: one current rating per (user_id, item_id).
 
@@ -114,15 +126,7 @@ def latest_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFr
     """
     ok = ratings.where(rating_in_range(F.col("rating")) & F.col("rated_at").isNotNull())
     ok = ok.join(catalog_ids(catalog), "item_id", "left_semi")
-    # Time and rating in one whole number, so that the aggregation can hash its rows.
-    packed = F.unix_micros(F.col("rated_at").cast("timestamp")) * 8 + F.col("rating")
-    best = ok.groupBy("user_id", "item_id").agg(F.max(packed).alias("_best"))
-    best = best.join(valid_viewer_ids(viewer_status), "user_id", "left_semi")
-    return best.select(
-        "user_id", "item_id",
-        F.pmod("_best", F.lit(8)).cast("int").alias("rating"),
-        F.timestamp_micros(F.shiftright("_best", 3)).alias("rated_at"),
-    )
+    return newest_ratings(ok).join(valid_viewer_ids(viewer_status), "user_id", "left_semi")
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:

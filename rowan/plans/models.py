@@ -108,14 +108,13 @@ def kmeans_export_compare(spark: SparkSession, points: DataFrame, k: int = 4, ma
         F.lit(meta["dimension"]).cast("int").alias("dimension"), "rows", "diffs")
 
 
-def forest_experiment(spark: SparkSession, train_path: str, fmt: str = "libsvm", test_path: str | None = None,
-                      frac_test: float = 0.2, seed: int = 12345, algo: str = "classification",
-                      params: ml.ForestParams = ml.ForestParams(num_trees=5, feature_subset="auto")) -> DataFrame:
-    """One configurable forest run; returns shape and held-out quality as one row.
+def load_sides(spark: SparkSession, train_path: str, fmt: str = "libsvm", test_path: str | None = None,
+               frac_test: float = 0.2, seed: int = 12345) -> tuple[DataFrame, int]:
+    """Labelled points ``(label, features, side)`` and the width of the training file.
 
-    The classification forest's trees are published as one version.
+    The test side is the test file, read at the training width, or else a share of the
+    training file. Equal lines fall on the same side.
     """
-    ensure_checkpoint_dir(spark)
     if fmt not in ("libsvm", "dense"):
         raise ValueError(f"unknown format {fmt!r}")
     train = read_labeled_points(spark, train_path, fmt).withColumnRenamed("size", "num_features")
@@ -127,11 +126,30 @@ def forest_experiment(spark: SparkSession, train_path: str, fmt: str = "libsvm",
             raise ValueError("the test file has a slot beyond the training width")
         train = train.withColumn("side", F.lit("train"))
         test = test.withColumn("side", F.lit("test"))
-        data = train.select("label", "features", "side").unionByName(test.select("label", "features", "side"))
-    else:
-        keyed = train.withColumn("_k", F.xxhash64("label", F.array_sort(F.map_entries("features"))))
-        data = keyed.withColumn("side", ts.split_side(F.lit(0), F.col("_k"), frac_test, seed)) \
-            .select("label", "features", "side")
+        return train.select("label", "features", "side").unionByName(test.select("label", "features", "side")), width
+    keyed = train.withColumn("_k", F.xxhash64("label", F.array_sort(F.map_entries("features"))))
+    sides = keyed.withColumn("side", ts.split_side(F.lit(0), F.col("_k"), frac_test, seed))
+    return sides.select("label", "features", "side"), width
+
+
+def load_datasets(spark: SparkSession, train_path: str, fmt: str = "libsvm", test_path: str | None = None,
+                  frac_test: float = 0.2, seed: int = 12345) -> DataFrame:
+    """How many rows each side of ``load_sides`` has, and the width at which both are read."""
+    data, width = load_sides(spark, train_path, fmt, test_path, frac_test, seed)
+    rows = [F.struct(F.lit(side).alias("side"), F.count(F.when(F.col("side") == side, 1)).alias("rows"),
+                     F.lit(width).alias("num_features")) for side in ("train", "test")]
+    return data.agg(F.array(*rows).alias("sides")).select(F.inline("sides"))
+
+
+def forest_experiment(spark: SparkSession, train_path: str, fmt: str = "libsvm", test_path: str | None = None,
+                      frac_test: float = 0.2, seed: int = 12345, algo: str = "classification",
+                      params: ml.ForestParams = ml.ForestParams(num_trees=5, feature_subset="auto")) -> DataFrame:
+    """One configurable forest run; returns shape and held-out quality as one row.
+
+    The classification forest's trees are published as one version.
+    """
+    ensure_checkpoint_dir(spark)
+    data, width = load_sides(spark, train_path, fmt, test_path, frac_test, seed)
     data = materialize(ml.with_vectors(data, width), run_folder(spark, "experiment_data"))
     regression = algo == "regression"
     if algo not in ("classification", "regression"):

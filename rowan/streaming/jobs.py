@@ -26,7 +26,7 @@ FILES_PER_BATCH = 1000
 FOLDED = ".folded-"  # in the label of a version that takes the place of all before it
 
 
-def _follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int) -> None:
+def follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int) -> None:
     """Hand the new Parquet rows at ``path`` (a file or a folder of files) to ``handle``, batch by batch."""
     # As a pattern, because a stream takes a plain path for a folder, and a table may be one file.
     pattern = f"{path[:-1]}[{path[-1]}]"
@@ -36,23 +36,26 @@ def _follow(spark: SparkSession, path: str, schema, handle, root: str, files_per
     query.awaitTermination()
 
 
-def _batch_versions(store: VersionedStore, batch_id: int) -> list[str]:
+def batch_versions(store: VersionedStore, batch_id: int) -> list[str]:
+    """The complete versions that a batch has written; none if it has to run."""
     return [v for v in store.complete_versions() if v.startswith(f"{batch_id:020d}-")]
 
 
-def _new_version(batch_id: int) -> str:
+def new_version(batch_id: int) -> str:
+    """A fresh label, so that a batch that runs again never meets what a stop left incomplete."""
     return f"{batch_id:020d}-{uuid.uuid4().hex}"
 
 
-def _current_versions(store: VersionedStore) -> list[str]:
+def current_versions(store: VersionedStore) -> list[str]:
     """The newest folded version, if there is one, and all that came after it."""
     versions = store.complete_versions()
     folded = [n for n, v in enumerate(versions) if FOLDED in v]
     return versions[folded[-1]:] if folded else versions
 
 
-def _read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
-    paths = [store.version_path(v) for v in _current_versions(store)]
+def read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
+    """The rows of all current versions; none if nothing is written yet."""
+    paths = [store.version_path(v) for v in current_versions(store)]
     return spark.read.schema(schema).option("basePath", store.root).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -79,22 +82,22 @@ def answer_requests(
     sink = VersionedStore(spark, f"{root}/answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _batch_versions(sink, batch_id):
+        if batch_versions(sink, batch_id):
             return
         # Read back in the caller's session, where adaptive execution can split a busy user.
-        path = f"{root}/received/{_new_version(batch_id)}"
+        path = f"{root}/received/{new_version(batch_id)}"
         batch.write.parquet(path)
         rows = spark.read.schema(request_schema).parquet(path).dropDuplicates(["request_id"])
         rows = rows.withColumn("received_on", F.to_date("received_at"))
         first, last = rows.agg(F.min("received_on"), F.max("received_on")).first()
         if first is not None:
-            earlier = _read_versions(spark, sink, ANSWER_SCHEMA).where(F.col("received_on").between(first, last))
+            earlier = read_versions(spark, sink, ANSWER_SCHEMA).where(F.col("received_on").between(first, last))
             rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
         found = rows.join(recommendations, "user_id", "left").withColumn("answered", F.col("item_id").isNotNull())
-        sink.write(found, _new_version(batch_id), partition_by=["answered", "received_on"])
+        sink.write(found, new_version(batch_id), partition_by=["answered", "received_on"])
 
-    _follow(spark, requests_path, request_schema, handle, root, files_per_batch)
-    return _read_versions(spark, sink, ANSWER_SCHEMA).where("answered").select("request_id", "user_id", "item_id", "score")
+    follow(spark, requests_path, request_schema, handle, root, files_per_batch)
+    return read_versions(spark, sink, ANSWER_SCHEMA).where("answered").select("request_id", "user_id", "item_id", "score")
 
 
 def score_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -116,7 +119,7 @@ STORE_SCHEMA = "user_id bigint, written_at timestamp, profile string"
 
 def fold_versions(store: VersionedStore, schema: str = STORE_SCHEMA) -> DataFrame:
     """Each user's newest write over all versions, ties to the greater text."""
-    return ps.newest_writes(_read_versions(store.spark, store, schema))
+    return ps.newest_writes(read_versions(store.spark, store, schema))
 
 
 def compact_profile_store(store: VersionedStore) -> DataFrame:
@@ -127,7 +130,7 @@ def compact_profile_store(store: VersionedStore) -> DataFrame:
     top of it. A version may hold older writes than the ones before it: the newest write of
     a user wins wherever it is.
     """
-    versions = _current_versions(store)
+    versions = current_versions(store)
     folded = fold_versions(store)
     if versions and not (len(versions) == 1 and FOLDED in versions[0]):
         folded = store.write(folded, f"{versions[-1].split(FOLDED)[0]}{FOLDED}{new_label()}")
@@ -145,14 +148,14 @@ def maintain_profile_store(spark: SparkSession, writes_path: str, write_schema,
     quarantine = VersionedStore(spark, f"{root}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _batch_versions(store, batch_id):
+        if batch_versions(store, batch_id):
             return
         valid = F.coalesce(profile_is_valid(F.col("profile")), F.lit(False))
-        if not _batch_versions(quarantine, batch_id):
-            quarantine.write(batch.where(~valid), _new_version(batch_id))
-        store.write(ps.newest_writes(batch.where(valid)), _new_version(batch_id))
+        if not batch_versions(quarantine, batch_id):
+            quarantine.write(batch.where(~valid), new_version(batch_id))
+        store.write(ps.newest_writes(batch.where(valid)), new_version(batch_id))
 
-    _follow(spark, writes_path, write_schema, handle, root, files_per_batch)
+    follow(spark, writes_path, write_schema, handle, root, files_per_batch)
     return fold_versions(store).select("user_id", decode_profile(F.col("profile")).alias("features"), "written_at")
 
 

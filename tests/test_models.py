@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowan.operators.scoring import nearest_centre_expr, score_linear_expr
-from rowan.plans import training
+from rowan.plans import models, training
 
 
 def test_linear_probe(spark):
@@ -69,3 +69,19 @@ def test_written_training_sets_match_expected_sql(spark, name, scale):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(getattr(training, name)(spark, folder), sql_text(name), folder)
+
+
+def test_datasets_with_and_without_a_test_file(spark, tmp_path):
+    def written(name, lines):
+        spark.createDataFrame([(line,) for line in lines], "value string").write.text(str(tmp_path / name))
+        return str(tmp_path / name)
+
+    # Made-up labelled lines.
+    train = written("train", [f"{i % 5 + 1} 1:{i + 1} 7:2" for i in range(400)])
+    test = written("test", ["3 2:1", "4 5:1"])
+    with_file = models.load_datasets(spark, train, test_path=test).collect()
+    assert [tuple(r) for r in with_file] == [("train", 400, 7), ("test", 2, 7)]
+    (_, kept, width), (_, held_out, _) = (tuple(r) for r in models.load_datasets(spark, train).collect())
+    assert width == 7 and kept + held_out == 400 and 50 <= held_out <= 110
+    with pytest.raises(ValueError):
+        models.load_datasets(spark, train, test_path=written("wide", ["1 8:1"]))

@@ -9,10 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowan.operators import profile_store as ps
-from rowan.plans import recommend
+from rowan.operators import quality
+from rowan.plans import features, recommend
 from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
-from rowan.streaming import jobs
+from rowan.streaming import jobs, viewer_profiles
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -90,7 +91,38 @@ def test_profile_stream_over_late_files_copies_and_a_restart(spark, small_dir, t
     for _ in range(2):
         folded = jobs.compact_profile_store(store)
         assert sorted((r["user_id"], r["written_at"]) for r in folded.collect()) == want
-        assert len(jobs._current_versions(store)) == 1
+        assert len(jobs.current_versions(store)) == 1
     assert stored() == want
     t.profile_writes.limit(5).withColumn("user_id", F.lit(-1).cast("long")).write.mode("append").parquet(writes)
     assert [u for u, _ in stored()] == [-1, *(u for u, _ in want)]
+
+
+def _profiles(df):
+    return {r["user_id"]: r["features"] for r in df.collect()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_viewer_profile_stream_equals_batch(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    streamed = viewer_profiles.stream_viewer_profiles(spark, folder)
+    assert streamed.count() == streamed.select("user_id").distinct().count()
+    assert _profiles(streamed) == _profiles(features.user_profiles(spark, folder))
+
+
+def test_viewer_profile_stream_over_late_files_copies_and_a_restart(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    path, root = str(tmp_path / "ratings"), str(tmp_path / "root")
+    _split(t.ratings, path, "rated_at")
+    status = quality.quarantine_viewers(t.viewers, t.occupations)
+    want = _profiles(features.user_profiles(spark, small_dir))
+
+    def stored():
+        return _profiles(viewer_profiles.maintain_viewer_profiles(
+            spark, path, t.ratings.schema, status, t.catalog, root, files_per_batch=1))
+
+    assert stored() == want
+    _lose_last_commit(root)
+    assert stored() == want
+    rejected = quality.quarantine_ratings(t.ratings, status, t.catalog).where("not valid").drop("valid")
+    kept = spark.read.parquet(f"{root}/quarantine").select(rejected.columns).distinct()
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in rejected.collect()}
