@@ -65,18 +65,22 @@ def rank_long_scores(scores: DataFrame, k: int | None = None) -> DataFrame:
 
 def score_by_own_item(
     examples: DataFrame, models_by_item: dict[int, ForestModel], vote: str = "soft",
-    features_col: str = "features",
+    features_col: str = "features", keep: list[str] | None = None,
 ) -> DataFrame:
     """Score each example with its own item's forest; adds ``class_index`` and ``score``.
 
+    ``keep`` names the columns to return beside them (default: all); name only those needed,
+    since they pass through Python.
+
     One pass: every row runs through the (small) set of forests in the task and keeps
     the prediction of its own item. Rows of items without a forest are dropped.
     """
     items = sorted(models_by_item)
+    keep = examples.columns if keep is None else keep
     scored = score_forests(
         examples.where(F.col("item_id").isin(items)), [models_by_item[i] for i in items],
-        features_col, vote, keep=examples.columns,
+        features_col, vote, keep=list(dict.fromkeys([*keep, "item_id"])),
     )
     pos = F.array_position(F.array(*[F.lit(i).cast("bigint") for i in items]), F.col("item_id")).cast("int")
     own = F.element_at(F.col("_preds"), pos)
-    return scored.select(*examples.columns, own["class_index"].alias("class_index"), own["score"].alias("score"))
+    return scored.select(*keep, own["class_index"].alias("class_index"), own["score"].alias("score"))

@@ -218,7 +218,7 @@ def test_error(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each published forest of items 1..10 on its item's examples."""
     t = Tables(spark, folder)
     examples = ts.item_training_sets(feature_jobs.user_profiles(spark, folder), DEFAULT_LAYOUT, RANKED_ITEMS)
-    scored = ranking.score_by_own_item(examples, load_item_forests(t, RANKED_ITEMS))
+    scored = ranking.score_by_own_item(examples, load_item_forests(t, RANKED_ITEMS), keep=["item_id", "label"])
     out = scored.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("score") == F.col("label"), 1)).alias("correct"),
