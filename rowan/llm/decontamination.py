@@ -39,9 +39,36 @@ def terms_of(words: list[bytes]) -> Iterable[tuple[bytes, ...]]:
     return zip(words, words[1:]) if len(words) != 1 else [(words[0],)]
 
 
-def runs_of(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    """Distinct runs of ``RUN`` words; fewer words are one run, and none is an empty set."""
-    return {tuple(words[i : i + RUN]) for i in range(max(1, len(words) - RUN + 1))} if words else set()
+def runs_of(words: list[bytes]) -> list[tuple[bytes, ...]]:
+    """The runs of ``RUN`` words in order; fewer words are one run."""
+    return [tuple(words[i : i + RUN]) for i in range(max(1, len(words) - RUN + 1))]
+
+
+class Passage:
+    """Part of a document, in which runs of words are looked up."""
+
+    def __init__(self, words: list[bytes]):
+        self.words = words
+        self.places: dict[int, dict[tuple[bytes, ...], list[int]]] = {}
+
+    def places_of(self, run: tuple[bytes, ...]) -> list[int]:
+        """Where a run of any length begins."""
+        if len(run) not in self.places:
+            places = self.places[len(run)] = defaultdict(list)
+            for i, held in enumerate(zip(*[self.words[n:] for n in range(len(run))])):
+                places[held].append(i)
+        return self.places[len(run)].get(run, [])
+
+    def share(self, runs: list[tuple[bytes, ...]]) -> tuple[int, int]:
+        """How many distinct runs occur here, and how many there are."""
+        distinct = set(runs)
+        return sum(bool(self.places_of(r)) for r in distinct), len(distinct)
+
+    def follows(self, answer: tuple[bytes, ...], question: list[tuple[bytes, ...]]) -> bool:
+        """Whether the answer stands where the question ends, as any of its runs tells."""
+        to_end = range(len(question) - 1 + len(question[0]), 0, -1)
+        ends = {at + n for run, n in zip(question, to_end) for at in self.places_of(run)}
+        return not ends.isdisjoint(self.places_of(answer))
 
 
 @dataclass
@@ -71,8 +98,9 @@ class BenchmarkIndex:
             texts.append(words)
             self.ids.append(item_id)
             self.questions.append(runs_of(question or words))
-            self.answers.append(runs_of(answer or words))
+            self.answers.append(runs_of(answer if question and answer else words))
         self.longest = max(map(len, texts), default=1)
+        self.lone = {words[0] for words in texts if len(words) == 1}
         terms = [list(terms_of(words)) for words in texts]
         holding = Counter(t for own in terms for t in set(own))
         usual = sum(map(len, terms)) / max(len(terms), 1)
@@ -135,17 +163,22 @@ class BenchmarkIndex:
         # Passages overlap by the longest item, so that each occurrence lies in one of them.
         step = self.longest
         told = {i // step * step for i in compress(count(), map(self.telling.__contains__, terms_of(words)))}
+        if self.lone:
+            told |= {i // step * step for i in compress(count(), map(self.lone.__contains__, words))}
         starts = told | {s - step for s in told if s}
         best: dict[int, tuple[float, float, float]] = {}
         for start in sorted(starts):
-            passage = words[start : start + 2 * step]
-            runs = None
-            for item, score in self.retrieve(set(terms_of(passage))):
-                runs = runs or runs_of(passage)
+            passage = Passage(words[start : start + 2 * step])
+            terms = {*terms_of(passage.words), *((w,) for w in self.lone.intersection(passage.words))}
+            for item, score in self.retrieve(terms):
                 question, answer = self.questions[item], self.answers[item]
-                in_question, in_answer = len(question & runs), len(answer & runs)
-                shares = in_question / len(question), in_answer / len(answer)
-                whole = (in_question + in_answer) / (len(question) + len(answer))
+                in_question, of_question = passage.share(question)
+                if answer != question and len(answer[0]) < RUN:  # a few words mean little elsewhere
+                    in_answer, of_answer = int(passage.follows(answer[0], question)), 1
+                else:
+                    in_answer, of_answer = passage.share(answer)
+                shares = in_question / of_question, in_answer / of_answer
+                whole = (in_question + in_answer) / (of_question + of_answer)
                 if whole >= overlap and min(shares) >= 0.5:
                     best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, *shares))
         return best
@@ -167,8 +200,8 @@ def find_benchmark_items(
     The last sentence of an item is its answer and the rest its question; an item of one
     sentence is both. A passage contains an item if word pairs that make up ``threshold`` of its
     BM25 weight occur there, and ``overlap`` of its runs of five words, and at least half of
-    those of the question and of the answer. Case and punctuation don't count. An item of fewer
-    than five words is only found in documents that consist of it.
+    those of the question and of the answer. Case and punctuation don't count. A question or an
+    item of fewer than five words is one run; such an answer must follow the end of the question.
 
     Returns ``key`` and ``item`` as they are, ``score``, ``question_overlap`` and
     ``answer_overlap`` (0 to 1). Null and empty texts on either side match nothing. Repeated

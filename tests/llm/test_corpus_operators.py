@@ -137,6 +137,20 @@ def test_benchmark_items_are_found_inside_documents_only_where_they_are(make, sp
     assert bench.remove_benchmark_items(make(rows), items).count() == len(rows) - 1
 
 
+def test_short_benchmark_items_questions_and_answers_are_found(make, spark):
+    # Benchmark items made up for the test.
+    asked = "Which river runs past the old mill near Tarn?"
+    items = [f"{asked} {' '.join(['Slow', 'Ouse', 'of', 'Tarn'][:n])}." for n in range(1, 5)]
+    items += ["Who sang? It was the man from the old mill.", "Who? Ann.", "Seven grey herons", "Zyzzyva"]
+    rows = texts(6, len(items))
+    rows = [(i, f"{rows[i][1]} {item} {rows[-1 - i][1]}") for i, item in enumerate(items)]
+    rows += [(100, f"{asked} The fast one. A slow boat."), (101, "Who? Bob. And Ann."), (102, "Seven herons, grey")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in bench.find_benchmark_items(make(rows), benchmark).collect()}
+    # A longer answer here begins with the shorter ones.
+    assert found == {(i, i) for i in range(len(items))} | {(i, j) for i in range(4) for j in range(i)}
+
+
 def test_search_finds_the_best_of_all(spark):
     draw = np.random.default_rng(0)
     vectors = [(int(i), [float(x) for x in v]) for i, v in enumerate(np.round(draw.normal(size=(400, 20)), 1))]
