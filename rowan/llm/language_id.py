@@ -3,8 +3,8 @@
 Each language has a tree of byte contexts of up to three bytes. A text is scored by the
 length of its exact code under each tree: a byte that the current context has not seen
 costs an escape and is coded in the next shorter context. The statistics are frozen after
-training, so the code length of every (context, byte) is computed once, and scoring is a
-table lookup for each byte.
+training, so code lengths are computed once, as sums over the runs of bytes in a text: each
+run has a weight in those languages that know it, and costs nothing to keep for the others.
 """
 
 from __future__ import annotations
@@ -23,21 +23,37 @@ from rowan.llm.learning import sample_classes
 ORDER = 3
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
-CHUNK = 1 << 20
+CHUNK = 1 << 16
 
 
 @dataclass
-class LanguageModel:
-    """Languages; the symbol of each byte; the node of each context; code lengths.
+class Runs:
+    """Byte runs of one length, sorted, and their weights in the languages that know them.
 
-    ``bits`` has a row for each (node, symbol) and a column for each language.
+    The weights of run ``i`` are at ``first[i]`` to ``first[i + 1]``. ``bits`` counts for each time the
+    run occurs: what its last byte saves, and the escape of the context that it is to the next
+    byte. ``escape`` is that escape alone.
     """
 
-    languages: list[str]
-    symbols: np.ndarray
-    n_symbols: int
-    nodes: np.ndarray
+    runs: np.ndarray
+    first: np.ndarray
+    lang: np.ndarray
     bits: np.ndarray
+    escape: np.ndarray
+
+
+@dataclass
+class LanguageModel:
+    """Languages, the bits of a byte that none of its contexts know, and runs of 1 to ``ORDER`` + 1 bytes."""
+
+    languages: list[str]
+    unknown: np.ndarray
+    tables: list[Runs]
+
+
+def runs_of(data: bytes) -> np.ndarray:
+    """Each run of ``ORDER`` + 1 bytes as a number whose highest byte is the last one."""
+    return np.ndarray(max(len(data) - ORDER, 0), "<u4", data, 0, (1,))
 
 
 def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,10 +62,8 @@ def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, texts in batch.groupby("lang")["text"]:
             # Texts begin after zero bytes, so no run reaches from one into the next.
             joined = (b"\0" * ORDER).join([b"", *(t.encode("utf-8", "surrogatepass") for t in texts), b""])
-            data = np.frombuffer(joined, np.uint8).astype(np.int64)
-            grams = sum(data[i : len(data) - ORDER + i] << 8 * (ORDER - i) for i in range(ORDER + 1))
-            gram, n = np.unique(grams, return_counts=True)
-            yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
+            gram, n = np.unique(runs_of(joined), return_counts=True)
+            yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
 
 
 def fit_languages(
@@ -58,15 +72,12 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
     per_language: int = 1000,
-    max_grams: int = 400_000,
-    max_symbols: int = 128,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn the context trees from labelled documents.
 
-    Of each language about ``per_language`` documents are read, whole. ``max_grams`` of the
-    most frequent byte runs are kept; bytes beyond the ``max_symbols`` most frequent ones
-    share one symbol. Rows whose text or language is null teach nothing.
+    Of each language about ``per_language`` documents are read, whole, and all their byte runs
+    are kept. Rows whose text or language is null teach nothing.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sample = sample_classes(rows.where("text is not null"), "key", "lang", per_language, seed)
@@ -75,62 +86,77 @@ def fit_languages(
         .mapInPandas(count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "gram")
-        .limit(max_grams)
         .toPandas()
     )
-    return build_model(grams, max_symbols)
+    return build_model(grams)
 
 
-def build_model(grams: pd.DataFrame, max_symbols: int) -> LanguageModel:
-    """Turn counts of byte runs into the code length of each byte after each context."""
-    languages = sorted(grams["lang"].unique())
-    lang = grams["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
+def build_model(grams: pd.DataFrame) -> LanguageModel:
+    """Turn counts of byte runs into weights whose sum is the code length of a text."""
+    lang, languages = pd.factorize(grams["lang"], sort=True)
     gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
-
-    frequency = np.bincount(gram & 255, weights=n, minlength=256)
-    known = [b for b in np.argsort(-frequency, kind="stable")[: max_symbols - 1] if frequency[b] > 0]
-    symbols = np.zeros(256, np.int64)  # symbol 0: all other bytes
-    symbols[known] = np.arange(1, len(known) + 1)
-    size, n_langs = len(known) + 1, len(languages)
-    runs = np.stack([symbols[gram >> 8 * (ORDER - i) & 255] for i in range(ORDER + 1)])
-
-    nodes = np.zeros((size,) * ORDER, np.int32)
-    shorter = np.full((1, size, n_langs), 8.0)  # a byte that no context knows
-    shorter_codes, tables, first = np.zeros(1, np.int64), [], 0
-    for order in range(ORDER + 1):
-        context = np.zeros(len(gram), np.int64)
-        for i in range(ORDER - order, ORDER):
-            context = context * size + runs[i]
-        codes, at = np.unique(context, return_inverse=True)
-        if not len(codes):
-            codes = np.zeros(1, np.int64)
-        seen = np.bincount((at * size + runs[ORDER]) * n_langs + lang, weights=n, minlength=len(codes) * size * n_langs)
-        seen = seen.reshape(len(codes), size, n_langs)
-        total, distinct = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        parents = np.searchsorted(shorter_codes, codes % size ** max(order - 1, 0)) if order else np.zeros(1, np.int64)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, np.log2((total + distinct) / distinct), 0)
-            shorter = np.where(seen > 0, np.log2((total + distinct) / seen), escape + shorter[parents])
-        if order:
-            where = np.unravel_index(codes, (size,) * order)
-            nodes[(..., *where)] = np.arange(first, first + len(codes))
-        shorter_codes, first = codes, first + len(codes)
-        tables.append(shorter.astype(np.float32).reshape(len(codes) * size, n_langs))
-    return LanguageModel(languages, symbols, size, nodes.ravel(), np.concatenate(tables))
+    n_langs = len(languages)
+
+    # Of each run length, from 0 on: (run, language) as one sorted number, and its count.
+    keys, counts = [], []
+    for length in range(ORDER + 2):
+        key, at = np.unique((gram >> 8 * (ORDER + 1 - length)) * n_langs + lang, return_inverse=True)
+        keys.append(key)
+        counts.append(np.bincount(at, n, len(key)))
+
+    escapes, totals, contexts = [], [], []
+    for length in range(ORDER + 1):  # a run as the context of the bytes that follow it
+        longer, known = np.divmod(keys[length + 1], max(n_langs, 1))
+        own = (longer & (1 << 8 * length) - 1) * n_langs + known
+        # Texts lie between zero bytes, so every context is also a run that ends somewhere.
+        at = np.searchsorted(keys[length], own)
+        distinct = np.bincount(at, minlength=len(keys[length]))
+        totals.append(np.bincount(at, counts[length + 1], len(keys[length])) + distinct)
+        escapes.append(np.log2(totals[-1] / np.maximum(distinct, 1)))
+        contexts.append(at)
+    escapes.append(np.zeros(len(keys[-1])))
+
+    tables, shorter = [], np.full(n_langs, 8.0)  # a byte that no context knows
+    for length in range(1, ORDER + 2):
+        run, known = np.divmod(keys[length], max(n_langs, 1))
+        context = contexts[length - 1]
+        bits = np.log2(totals[length - 1][context] / counts[length])
+        # Without this run, the byte would cost an escape and its bits in the shorter context.
+        suffix = np.searchsorted(keys[length - 1], (run >> 8) * n_langs + known) if length > 1 else known
+        saved = bits - escapes[length - 1][context] - shorter[suffix]
+        runs, first = np.unique(run, return_index=True)
+        weights = [(saved + escapes[length]).astype(np.float32), escapes[length].astype(np.float32)]
+        tables.append(Runs(runs.astype(np.uint32), np.append(first, len(run)), known.astype(np.int32), *weights))
+        shorter = bits
+    return LanguageModel(list(languages), 8 + escapes[0], tables)
 
 
 def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
     """Bits that the whole text takes under each language's tree."""
-    data = np.frombuffer(b"\0" * ORDER + text.encode("utf-8", "surrogatepass"), np.uint8)
-    total = np.zeros(len(model.languages))
+    data = b"\0" * ORDER + text.encode("utf-8", "surrogatepass")
+    n_langs = len(model.languages)
+    total = (len(data) - ORDER) * model.unknown
+
+    def add(runs: np.ndarray, times: np.ndarray, column: str) -> None:
+        for length in range(ORDER + 1, 0, -1):
+            table = model.tables[length - 1]
+            at = np.minimum(np.searchsorted(table.runs, runs), len(table.runs) - 1)
+            there = table.runs[at] == runs
+            at, n = at[there], times[there]
+            first = table.first[at]
+            size = table.first[at + 1] - first
+            entry = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            total[:] += np.bincount(table.lang.take(entry), getattr(table, column).take(entry) * np.repeat(n, size), n_langs)
+            runs = runs >> np.uint32(8)
+            starts = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+            runs, times = runs[starts], np.add.reduceat(times, starts)
+
     for start in range(0, len(data) - ORDER, CHUNK):
-        s = model.symbols[data[start : start + CHUNK + ORDER]]
-        context = s[:-ORDER]
-        for i in range(1, ORDER):
-            context = context * model.n_symbols + s[i : len(s) - ORDER + i]
-        rows = model.nodes[context] * np.int64(model.n_symbols) + s[ORDER:]
-        total += model.bits[rows].sum(0, dtype=np.float64)
+        runs = np.sort(runs_of(data[start : start + CHUNK + ORDER]))
+        add(runs, np.ones(len(runs)), "bits")
+    if len(data) > ORDER:
+        # The first byte follows zero bytes, and nothing follows the last one.
+        add(np.append(np.uint32(0), runs_of(data[-ORDER - 1 :])), np.array([1.0, -1.0]), "escape")
     return total
 
 

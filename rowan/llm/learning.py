@@ -9,17 +9,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 200
-
 
 def sample_classes(labelled: DataFrame, key: str, label: str, per_class: int, seed: int = 0) -> DataFrame:
     """About ``per_class`` rows of each class, or all if there are fewer, by a hash of ``key``.
 
-    Rows without a label are left out. Only the ``MAX_CLASSES`` most frequent classes are
-    learned, which bounds the sample.
+    Rows without a label are left out.
     """
     present = labelled.where(F.col(label).isNotNull())
-    counts = present.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES).collect()
+    counts = present.groupBy(label).count().orderBy(F.desc("count"), label).collect()
     if not counts:
         return present.limit(0)
     share = F.coalesce(*[F.when(F.col(label) == F.lit(r[0]), F.lit(per_class / r["count"])) for r in counts])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rowan.llm import jobs
-from rowan.llm.language_id import fit_languages, identify_languages
+from rowan.llm.language_id import build_model, code_lengths, count_grams, fit_languages, identify_languages
 from rowan.llm.quality import fit_quality, score_quality
 from rowan.llm.toxicity import fit_toxicity, score_toxicity
 from rowan.sources.tables import read_table
@@ -28,6 +32,40 @@ def test_accuracy_on_held_out_documents(spark):
     assert accuracy(jobs.document_quality(spark, folder), labels, "predicted", "quality") > 0.9
 
 
+def test_every_labelled_language_is_learned_whole(make):
+    # Languages made up for the test: words of random Latin letters or Chinese characters.
+    draw = random.Random(7)
+    rows = []
+    for n in range(230):
+        letters = [chr(0x4E00 + n * 20 + i) for i in range(20)] if n % 2 else [chr(97 + i) for i in draw.sample(range(26), 9)]
+        said = ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(20_000 if n < 6 else 150)]
+        rows.append((n, " ".join(said), f"l{n}", None))
+    docs = make(rows)
+    model = fit_languages(docs)
+    assert len(model.languages) == 230
+    found = identify_languages(docs, model).collect()
+    assert [r["doc_id"] for r in found if r["lang_pred"] != r["lang"]] == []
+
+
+def test_code_lengths_are_those_of_the_context_tree():
+    learned = pd.DataFrame({"lang": ["a", "a", "b"], "text": ["abracadabra", "bar", "a cab"]})
+    model = build_model(pd.concat(count_grams(iter([learned]))))
+    for n, lang in enumerate("ab"):
+        said = "\0\0\0" + "".join(t + "\0\0\0" for t in learned.loc[learned["lang"] == lang, "text"])
+
+        def bits(context: str, byte: str) -> float:
+            after = Counter(said[i] for i in range(3, len(said)) if said[i - len(context) : i] == context)
+            if after[byte]:
+                return math.log2((after.total() + len(after)) / after[byte])
+            escape = math.log2((after.total() + len(after)) / len(after)) if after else 0
+            return escape + (bits(context[1:], byte) if context else 8)
+
+        for text in ("", "a", "cabra", "xyz abra"):
+            padded = "\0\0\0" + text
+            want = sum(bits(padded[i - 3 : i], padded[i]) for i in range(3, len(padded)))
+            assert abs(code_lengths(model, text)[n] - want) < 1e-4
+
+
 def test_odd_rows_and_nothing_to_learn(make, spark):
     labels = spark.createDataFrame([(1, 1, None)], "doc_id long, toxic int, quality int")
     docs = make(ODD)
