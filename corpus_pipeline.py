@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowan.llm.decontamination import remove_benchmark_items
 from rowan.llm.jaccard_join import keep_one_of_each
 from rowan.llm.jobs import N_SHARDS, SEED, text_bytes
-from rowan.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from rowan.llm.language_id import UNKNOWN, fit_languages, has_letter, identify_languages
 from rowan.llm.mixing import mix_sources, tempered_weights
 from rowan.llm.sharding import shuffle_into_shards
 from rowan.session import materialize, run_folder
@@ -22,7 +22,10 @@ from rowan.sources.tables import read_table
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
-    known = identify_languages(docs, fit_languages(docs, seed=SEED))
+    model = fit_languages(docs, seed=SEED)
+    if not model.languages:  # no document is labelled
+        return docs.where(has_letter())
+    known = identify_languages(docs, model)
     return known.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowan.llm.learning import sample_classes
@@ -160,6 +160,16 @@ def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
     return total
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
+
+    return found(F.col(text))
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every document.
 

@@ -10,6 +10,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_languages
 from rowan.llm import jobs
 from rowan.llm.language_id import build_model, code_lengths, count_grams, fit_languages, identify_languages
 from rowan.llm.quality import fit_quality, score_quality
@@ -66,6 +67,11 @@ def test_code_lengths_are_those_of_the_context_tree():
             assert abs(code_lengths(model, text)[n] - want) < 1e-4
 
 
+def test_unlabelled_documents_with_a_letter_stay(make, spark):
+    kept = keep_languages(spark, make(ODD), "").select("doc_id").collect()
+    assert [r["doc_id"] for r in kept] == [4, 4]
+
+
 def test_odd_rows_and_nothing_to_learn(make, spark):
     labels = spark.createDataFrame([(1, 1, None)], "doc_id long, toxic int, quality int")
     docs = make(ODD)
