@@ -34,12 +34,10 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in 24 shuffled shards, and in 25."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", text_bytes().alias("size"), F.crc32("text").alias("text_crc32")
-    )
-    # The texts are written with the records, so they count for the size of a bucket.
-    return shuffle_into_shards(docs, "doc_id", F.col("size"), N_SHARDS, SEED).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+    docs = read_table(spark, folder, "documents")
+    # Whole documents are shuffled; size and checksum describe the texts that arrive.
+    return shuffle_into_shards(docs, "doc_id", text_bytes(), N_SHARDS, SEED).select(
+        "doc_id", text_bytes().alias("size"), F.crc32("text").alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         shard_of(F.col("doc_id"), N_SHARDS + 1, SEED).alias("grown_shard"),
     )
 

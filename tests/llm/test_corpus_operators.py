@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from rowan.llm import decontamination as bench
+from rowan.llm import jobs
 from rowan.llm import repeated_text as repeats
 from rowan.llm.jaccard_join import join_similar, keep_one_of_each, shingles
 from rowan.llm.mixing import mix_sources, tempered_weights
@@ -176,6 +178,18 @@ def test_shards_have_gapless_slots_and_grow_into_the_new_one(make):
     assert shuffle_into_shards(make([]), "doc_id", F.lit(100), 6).count() == 0
 
 
+def test_whole_documents_are_shuffled(make, spark, monkeypatch):
+    docs = make(texts(8, 50))
+
+    def shuffle(records, *rest):  # texts that the shuffle changes must show in the result
+        return shuffle_into_shards(records, *rest).withColumn("text", F.lit("changed"))
+
+    monkeypatch.setattr(jobs, "read_table", lambda *_: docs)
+    monkeypatch.setattr(jobs, "shuffle_into_shards", shuffle)
+    sums = jobs.shard_documents(spark, "").select("size", "text_crc32").distinct().collect()
+    assert [tuple(r) for r in sums] == [(15, zlib.crc32(b"changed"))]
+
+
 def test_sources_reach_their_weights(make, spark):
     rows = make([(i, "t", None, ("big", "small", None)[0 if i < 9000 else 1 + i % 2]) for i in range(12_000)])
     weights = spark.createDataFrame([("big", 1.0), ("small", 2.0), (None, 1.0)], "source string, weight double")
