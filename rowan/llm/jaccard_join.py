@@ -1,12 +1,11 @@
-"""Exact Jaccard similarity join over word n-grams, by pivots and triangle-inequality windows.
+"""Exact Jaccard similarity join over word n-grams, by prefix filtering.
 
-A document is the set of its n-grams, a point in the metric space of Jaccard distance. The
-pivots are single n-grams, and the nearest ones to a document are those it holds. All
-documents put them into one order, rare n-grams first, so that a region holds few documents.
+A document is the set of its n-grams. All documents put them into one order, rare n-grams
+first. The first ones are called pivots here, and the documents that share one are its region;
+as pivots are rare, a region holds few documents.
 
-* A document goes to the regions of its first pivots. How many follows from the triangle
-  inequality: each pivot that a partner lacks moves it further away, and beyond a certain
-  number it is out of reach. Documents near a border are thus in several regions.
+* A document has as many pivots as it takes for every partner within the threshold to share
+  one: a partner that lacks them all has too few n-grams in common with it.
 * Within a region, its centre (the document with the fewest pivots before this one) is
   compared with all others. That links most near copies without comparing them pairwise.
 * What the centres leave apart joins again within the region: documents of different
@@ -137,7 +136,7 @@ def join_similar(
             rows = []
             for text in batch["text"]:
                 held = shingles(text, n)
-                # The window: a partner may lack all pivots but the last of these.
+                # A partner may lack all pivots but the last of these.
                 reach = len(held) - math.ceil(percent * len(held) / 100) + 1 if len(held) else 0
                 order = np.lexsort((held, shared.value[counter_of(held)]))[:reach]
                 mixed = held * (held >> np.uint64(7) | np.uint64(1))
