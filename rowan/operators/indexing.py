@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowan.session import bounded_broadcast
+
 MAX_CATEGORIES = 20
 
 
@@ -47,3 +49,30 @@ def index_features(examples: DataFrame, width: int, max_categories: int = MAX_CA
         "item_id", F.col("slot").cast("int").alias("slot"), "raw_value",
         (F.row_number().over(order) - 1).cast("int").alias("category"),
     )
+
+
+def slot_categories(categories: DataFrame, width: int) -> DataFrame:
+    """``item_id, slots``: the array holds, at each slot's position, its map from raw value to category.
+
+    Slots that are not categorical have null. ``categories`` is what ``index_features`` returns,
+    at most ``width`` times its ``max_categories`` rows for an item.
+    """
+    maps = categories.groupBy("item_id", "slot").agg(
+        F.map_from_entries(F.collect_list(F.struct("raw_value", "category"))).alias("map"))
+    slots = categories.select("item_id").distinct().select("item_id", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("slot"))
+    every = slots.join(maps, ["item_id", "slot"], "left").groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct("slot", F.map_entries("map").alias("map")))).alias("slots"))
+    return every.select("item_id", F.transform("slots", lambda s: F.map_from_entries(s["map"])).alias("slots"))
+
+
+def apply_indexes(examples: DataFrame, labels: DataFrame, categories: DataFrame, width: int) -> DataFrame:
+    """Adds ``label_index``, and puts category numbers in place of raw values in ``features``.
+
+    ``labels`` and ``categories`` are what ``index_labels`` and ``index_features`` return for
+    the same items. 0.0 is category 0 wherever it occurs, so absent slots stay absent.
+    """
+    per_item = bounded_broadcast(slot_categories(categories, width))
+    indexed = examples.join(bounded_broadcast(labels.select("item_id", "label", "label_index")), ["item_id", "label"])
+    number = F.transform_values("features", lambda slot, value: F.coalesce(
+        F.try_element_at(F.get("slots", slot), value).cast("double"), value))
+    return indexed.join(per_item, "item_id").withColumn("features", number).drop("slots")

@@ -51,14 +51,34 @@ def forest_pipeline(params: ForestParams = ForestParams(), regression: bool = Fa
     """
     vi = VectorIndexer(inputCol=features_col, outputCol="indexedFeatures",
                        maxCategories=params.max_categories, handleInvalid="keep")
-    common = dict(featuresCol="indexedFeatures", numTrees=params.num_trees,
-                  featureSubsetStrategy=params.feature_subset, maxDepth=params.max_depth,
-                  maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-                  minInfoGain=params.min_info_gain, seed=params.seed)
     if regression:
-        return Pipeline(stages=[vi, RandomForestRegressor(labelCol="label", **common)])
+        return Pipeline(stages=[vi, RandomForestRegressor(labelCol="label", **forest_settings(params))])
     si = StringIndexer(inputCol="label", outputCol="indexedLabel", handleInvalid="error")
-    return Pipeline(stages=[si, vi, RandomForestClassifier(labelCol="indexedLabel", **common)])
+    return Pipeline(stages=[si, vi, RandomForestClassifier(labelCol="indexedLabel", **forest_settings(params))])
+
+
+def forest_settings(params: ForestParams) -> dict:
+    return dict(featuresCol="indexedFeatures", numTrees=params.num_trees,
+                featureSubsetStrategy=params.feature_subset, maxDepth=params.max_depth,
+                maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
+                minInfoGain=params.min_info_gain, seed=params.seed)
+
+
+def fit_on_indexes(indexed: DataFrame, num_labels: int, slot_sizes: dict[int, int], width: int,
+                   params: ForestParams = ForestParams()):
+    """A classification forest fitted on features and labels that are numbered already.
+
+    ``slot_sizes`` has the number of categories of each categorical slot. They reach the forest
+    as attributes of its columns, as an indexer fitted on these rows would hand them over.
+    """
+    nominal = [{"idx": slot, "num_vals": size} for slot, size in sorted(slot_sizes.items())]
+    features = {"ml_attr": {"num_attrs": width, "attrs": {"nominal": nominal}}} if nominal else {}
+    label = {"ml_attr": {"type": "nominal", "num_vals": num_labels}}
+    rows = indexed.select(
+        map_to_vector(F.col("features"), width).alias("indexedFeatures", metadata=features),
+        F.col("label_index").cast("double").alias("indexedLabel", metadata=label),
+    )
+    return RandomForestClassifier(labelCol="indexedLabel", **forest_settings(params)).fit(rows), rows
 
 
 def label_list(pm: PipelineModel) -> list[float]:

@@ -80,12 +80,16 @@ def rating_in_range(rating: Column) -> Column:
 
 
 def quarantine_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Mark each distinct rating row valid or rejected with the first failing check.
+    """Mark each distinct rating row valid or rejected, as ``check_ratings`` does."""
+    return check_ratings(ratings.select("user_id", "item_id", "rating", "rated_at").distinct(), viewer_status, catalog)
+
+
+def check_ratings(rows: DataFrame, viewer_status: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mark each rating row valid or rejected with the first failing check.
 
     Checks, in order: ``rating`` (null or outside 1..5), ``rated_at`` (null),
     ``user`` (not a valid viewer), ``item`` (not in the catalog).
     """
-    rows = ratings.select("user_id", "item_id", "rating", "rated_at").distinct()
     items = catalog_ids(catalog).withColumn("_item_ok", F.lit(True))
     users = valid_viewer_ids(viewer_status).withColumn("_user_ok", F.lit(True))
     j = rows.join(items, "item_id", "left").join(users, "user_id", "left")
@@ -102,18 +106,32 @@ def quarantine_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: Da
     )
 
 
+def packed_rating() -> Column:
+    """Time and rating in one whole number that is greater for the rating that counts."""
+    return F.unix_micros(F.col("rated_at").cast("timestamp")) * 8 + F.col("rating")
+
+
+def unpacked_rating(packed: Column) -> Column:
+    return F.pmod(packed, F.lit(8)).cast("int")
+
+
 def newest_ratings(valid: DataFrame) -> DataFrame:
     """The newest of the valid ratings for each (user_id, item_id); at equal times the greatest."""
-    # Time and rating in one whole number, so that the aggregation can hash its rows.
-    packed = F.unix_micros(F.col("rated_at").cast("timestamp")) * 8 + F.col("rating")
-    best = valid.groupBy("user_id", "item_id").agg(F.max(packed).alias("_best"))
+    # One whole number each, so that the aggregation can hash its rows.
+    best = valid.groupBy("user_id", "item_id").agg(F.max(packed_rating()).alias("_best"))
     return best.select(
         "user_id", "item_id",
-        F.pmod("_best", F.lit(8)).cast("int").alias("rating"),
+        unpacked_rating(F.col("_best")).alias("rating"),
         F.timestamp_micros(F.shiftright("_best", 3)).alias("rated_at"),
     )
 
 
+def usable_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that pass every check but that of their viewer."""
+    ok = ratings.where(rating_in_range(F.col("rating")) & F.col("rated_at").isNotNull())
+    return ok.join(catalog_ids(catalog), "item_id", "left_semi")
+
+
 def latest_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFrame) -> DataFrame:
     """The clean ratings: one current rating per (user_id, item_id).
 
@@ -124,9 +142,7 @@ def latest_ratings(ratings: DataFrame, viewer_status: DataFrame, catalog: DataFr
     runs on the reduced rows (AQE broadcasts the viewer ids when they are small,
     else it is a shuffle join with skew splitting).
     """
-    ok = ratings.where(rating_in_range(F.col("rating")) & F.col("rated_at").isNotNull())
-    ok = ok.join(catalog_ids(catalog), "item_id", "left_semi")
-    return newest_ratings(ok).join(valid_viewer_ids(viewer_status), "user_id", "left_semi")
+    return newest_ratings(usable_ratings(ratings, catalog)).join(valid_viewer_ids(viewer_status), "user_id", "left_semi")
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:

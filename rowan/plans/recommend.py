@@ -100,9 +100,12 @@ def lookup_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return ps.lookup_profiles(stored_profiles(t), t.score_requests)
 
 
-def store_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid viewer's computed profile stored as text, as a new store version."""
-    store = VersionedStore(spark, run_folder(spark, "stored_profiles"))
+def store_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every valid viewer's computed profile stored as text, as a new store version.
+
+    On the same ``root``, a later run's profiles replace the earlier ones.
+    """
+    store = VersionedStore(spark, root or run_folder(spark, "stored_profiles"))
     text = ps.store_text(feature_jobs.user_profiles(spark, folder))
     return store.write(text)
 

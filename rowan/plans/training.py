@@ -40,29 +40,28 @@ ROWS_PER_FIT_TASK = 100
 
 # ---- training sets on disk ---------------------------------------------------
 
-def build_training_sets(spark: SparkSession, folder: str) -> DataFrame:
+def build_training_sets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The feature job end to end, for every rated item.
 
     Writes the viewer and rating quarantine tables, the profile table, and one
-    LIBSVM folder per item (a new complete version); returns one
-    ``(item_id, user_id, line)`` row per example.
+    LIBSVM folder per item, each as a new complete version; returns one
+    ``(item_id, user_id, line)`` row per example. On the same ``root``, a later run's
+    tables and training sets replace the earlier ones.
     """
     t = Tables(spark, folder)
-    root = run_folder(spark, "training_sets")
-    status = materialize(quality.quarantine_viewers(t.viewers, t.occupations), f"{root}/viewer_status")
-    status.where(~F.col("valid")).write.parquet(f"{root}/quarantine/viewers")
-    quality.quarantine_ratings(t.ratings, status, t.catalog).where(~F.col("valid")) \
-        .write.parquet(f"{root}/quarantine/ratings")
+    root = root or run_folder(spark, "training_sets")
+
+    def store(name: str) -> VersionedStore:
+        return VersionedStore(spark, f"{root}/{name}")
+
+    status = materialize(quality.quarantine_viewers(t.viewers, t.occupations), run_folder(spark, "viewer_status"))
+    store("rejected_viewers").write(status.where(~F.col("valid")))
+    store("rejected_ratings").write(quality.quarantine_ratings(t.ratings, status, t.catalog).where(~F.col("valid")))
     latest = quality.latest_ratings(t.ratings, status, t.catalog)
-    profiles = materialize(
-        profile_parts(status, latest, t.catalog, LAYOUT).select("user_id", "features"), f"{root}/profiles"
-    )
-    examples = ts.hold_out_target(profiles, LAYOUT)
-    lines = materialize(
-        examples.select("item_id", "user_id", libsvm_line(F.col("label"), F.col("features"), LAYOUT).alias("line")),
-        f"{root}/lines",
-    )
-    libsvm_io.write_item_folders(lines, VersionedStore(spark, f"{root}/libsvm"))
+    profiles = store("profiles").write(profile_parts(status, latest, t.catalog, LAYOUT).select("user_id", "features"))
+    line = libsvm_line(F.col("label"), F.col("features"), LAYOUT).alias("line")
+    lines = store("lines").write(ts.hold_out_target(profiles, LAYOUT).select("item_id", "user_id", line))
+    libsvm_io.write_item_folders(lines, store("libsvm"))
     return lines
 
 
@@ -70,19 +69,26 @@ def _target_lines(spark: SparkSession, folder: str) -> DataFrame:
     return feature_jobs.libsvm_lines(spark, folder)
 
 
-def write_training_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Target items' LIBSVM lines written one folder per item, then read back."""
-    store = VersionedStore(spark, run_folder(spark, "libsvm_sets"))
-    label = libsvm_io.write_item_folders(_target_lines(spark, folder), store)
-    return libsvm_io.read_item_folders(spark, store.version_path(label))
+def write_training_sets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Target items' LIBSVM lines written one folder per item, then read back.
+
+    On the same ``root``, a later run replaces the earlier sets as a whole: readers who ask
+    the store there for its latest version find no item that only an earlier run had.
+    """
+    store = VersionedStore(spark, root or run_folder(spark, "libsvm_sets"))
+    libsvm_io.write_item_folders(_target_lines(spark, folder), store)
+    return libsvm_io.read_item_folders(spark, store.version_path(store.latest()))
 
 
 # ---- publishing --------------------------------------------------------------
 
-def publish_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each publish of tree_records stored as its own version; the newest read back."""
+def publish_forest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each publish of tree_records stored as its own version; the newest read back.
+
+    On the same ``root``, models of earlier runs stay until a newer publish replaces them.
+    """
     t = Tables(spark, folder)
-    root = run_folder(spark, "forest_store")
+    root = root or run_folder(spark, "forest_store")
     recs = fr.distinct_records(t.tree_records)
     libsvm_io.publish_versions(spark, recs, root)
     return libsvm_io.read_current_versions(spark, root)
@@ -123,11 +129,17 @@ def split_examples(spark: SparkSession, folder: str, items=TARGETS) -> DataFrame
 
 def split_profiles(profiles: DataFrame, items) -> DataFrame:
     """The examples of ``items`` that ``profiles`` hold, as ``split_examples`` gives them."""
-    spark = profiles.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(profiles.sparkSession)
     ex = ts.train_test_split(ts.item_training_sets(profiles, LAYOUT, list(items)))
-    ex = ml.with_vectors(ex, LAYOUT.width)
-    return materialize(ex, run_folder(spark, "split_examples"))
+    return lay_out_by_item(ml.with_vectors(ex, LAYOUT.width), run_folder(profiles.sparkSession, "split_examples"))
+
+
+def lay_out_by_item(split: DataFrame, path: str) -> DataFrame:
+    """Write the examples in one folder for each item and side, so that a fit reads only its own."""
+    # Rebalancing spreads a hot item over several files and gives a small one a single file.
+    rows = split.hint("rebalance", F.col("item_id"), F.col("side"))
+    rows.write.partitionBy("item_id", "side").parquet(path)
+    return split.sparkSession.read.schema(split.schema).parquet(path).select(*split.columns)
 
 
 def fit_threads(spark: SparkSession, n: int) -> int:
@@ -135,6 +147,17 @@ def fit_threads(spark: SparkSession, n: int) -> int:
     return max(1, min(n, spark.sparkContext.defaultParallelism, MAX_FIT_THREADS))
 
 
+def fit_item(split: DataFrame, item: int, train_rows: int, test_rows: int,
+             params: ml.ForestParams = ml.ForestParams(), regression: bool = False) -> ItemFit:
+    """The pipeline fitted on one item's training rows."""
+    # Partitions sized to the item: one task per ROWS_PER_FIT_TASK rows (the binned
+    # split search is CPU-bound), at most the cluster's parallelism, so a small
+    # item's many tree-level jobs stay cheap and a hot item spreads over the cluster.
+    parts = max(1, min(-(-train_rows // ROWS_PER_FIT_TASK), split.sparkSession.sparkContext.defaultParallelism))
+    train = split.where((F.col("item_id") == item) & (F.col("side") == "train")).repartition(parts)
+    return ItemFit(item, ml.forest_pipeline(params, regression).fit(train), train_rows, test_rows)
+
+
 def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams(),
               regression: bool = False) -> dict[int, ItemFit]:
     """One pipeline fit per item on its training rows, a few fits at a time."""
@@ -143,14 +166,7 @@ def fit_items(split: DataFrame, items, params: ml.ForestParams = ml.ForestParams
     present = [i for i in items if counts.get((i, "train"), 0) > 0]
 
     def fit(item: int) -> ItemFit:
-        n = counts.get((item, "train"), 0)
-        # Partitions sized to the item: one task per ROWS_PER_FIT_TASK rows (the binned
-        # split search is CPU-bound), at most the cluster's parallelism, so a small
-        # item's many tree-level jobs stay cheap and a hot item spreads over the cluster.
-        parts = max(1, min(-(-n // ROWS_PER_FIT_TASK), split.sparkSession.sparkContext.defaultParallelism))
-        train = split.where((F.col("item_id") == item) & (F.col("side") == "train")).repartition(parts)
-        pm = ml.forest_pipeline(params, regression).fit(train)
-        return ItemFit(item, pm, counts.get((item, "train"), 0), counts.get((item, "test"), 0))
+        return fit_item(split, item, counts[item, "train"], counts.get((item, "test"), 0), params, regression)
 
     with ThreadPoolExecutor(max_workers=fit_threads(split.sparkSession, len(present))) as pool:
         return {f.item_id: f for f in pool.map(fit, present)}
@@ -171,16 +187,17 @@ def export_fits(spark: SparkSession, fits: dict[int, ItemFit], params: ml.Forest
     )
 
 
-def publish_model(spark: SparkSession, store: VersionedStore, nodes: DataFrame, labels: DataFrame,
-                  cats: DataFrame) -> str:
-    """Nodes, label map and category map of one model as one complete version."""
-    label = libsvm_io.new_version_label()
-    path = store.version_path(label)
+def write_model(spark: SparkSession, path: str, fit: ItemFit, nodes: DataFrame, regression: bool = False) -> None:
+    """Nodes, label map and category map of one fitted forest as tables below ``path``."""
     nodes.write.parquet(f"{path}/nodes")
-    labels.write.parquet(f"{path}/labels")
-    cats.write.parquet(f"{path}/categories")
-    store.mark_complete(label)
-    return label
+    ml.label_rows(spark, fit.model_id, [] if regression else ml.label_list(fit.model)).write.parquet(f"{path}/labels")
+    ml.category_rows(spark, fit.model_id, ml.category_maps(fit.model)).write.parquet(f"{path}/categories")
+
+
+def read_models(spark: SparkSession, paths: list[str]) -> dict[str, ForestModel]:
+    """The forests that ``write_model`` left at ``paths``, by model id."""
+    return ml.exported_forest(*[spark.read.parquet(*[f"{p}/{table}" for p in paths])
+                                for table in ("nodes", "labels", "categories")])
 
 
 def publish_fits(spark: SparkSession, fits: dict[int, ItemFit], params: ml.ForestParams, root: str,
@@ -189,9 +206,9 @@ def publish_fits(spark: SparkSession, fits: dict[int, ItemFit], params: ml.Fores
     nodes = materialize(export_fits(spark, fits, params), run_folder(spark, "exported_nodes"))
 
     def publish(f: ItemFit) -> None:
-        publish_model(spark, VersionedStore(spark, f"{root}/{f.model_id}"), nodes.where(F.col("model_id") == f.model_id),
-                      ml.label_rows(spark, f.model_id, [] if regression else ml.label_list(f.model)),
-                      ml.category_rows(spark, f.model_id, ml.category_maps(f.model)))
+        store, label = VersionedStore(spark, f"{root}/{f.model_id}"), libsvm_io.new_version_label()
+        write_model(spark, store.version_path(label), f, nodes.where(F.col("model_id") == f.model_id), regression)
+        store.mark_complete(label)
 
     with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
         list(pool.map(publish, fits.values()))
@@ -202,10 +219,7 @@ def read_published(spark: SparkSession, root: str, items) -> dict[int, ForestMod
     """The newest complete publish of each item's forest; items that have none are left out."""
     stores = [VersionedStore(spark, f"{root}/{model_id(i)}") for i in items]
     paths = [store.version_path(label) for store in stores if (label := store.latest())]
-    if not paths:
-        return {}
-    tables = [spark.read.parquet(*[f"{p}/{table}" for p in paths]) for table in ("nodes", "labels", "categories")]
-    models = ml.exported_forest(*tables)
+    models = read_models(spark, paths) if paths else {}
     return {i: models[model_id(i)] for i in items if model_id(i) in models}
 
 
@@ -249,18 +263,33 @@ def fit_indexed_forest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fit_from_tables(examples: DataFrame, item: int, params: ml.ForestParams = ml.ForestParams()):
+    """One item's forest, with labels and categories as the index tables of all its examples number them.
+
+    Returns the forest and its training rows. A slot with more categories than a forest can
+    split, because it allows fewer bins or has fewer rows to learn from, counts as a quantity.
+    """
+    examples = examples.where(F.col("item_id") == item)
+    labels = indexing.index_labels(examples)
+    categories = materialize(indexing.index_features(examples, LAYOUT.width, params.max_categories),
+                             run_folder(examples.sparkSession, "categories"))
+    train = examples.where(F.col("side") == "train")
+    bins = min(params.max_bins, train.count())
+    sizes = {r["slot"]: r["count"] for r in categories.groupBy("slot").count().collect() if r["count"] <= bins}
+    usable = categories.where(F.col("slot").isin(list(sizes)))
+    indexed = indexing.apply_indexes(train.drop("vec"), labels, usable, LAYOUT.width)
+    return ml.fit_on_indexes(materialize(indexed, run_folder(examples.sparkSession, "indexed_examples")),
+                             labels.count(), sizes, LAYOUT.width, params)
+
+
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The item-10 forest: trees, deepest tree, total nodes and training accuracy."""
-    split = split_examples(spark, folder, [PARITY_ITEM])
-    fit = fit_items(split, [PARITY_ITEM])[PARITY_ITEM]
-    rf = ml.forest_of(fit.model)
-    train = split.where((F.col("item_id") == PARITY_ITEM) & (F.col("side") == "train"))
-    acc = fit.model.transform(train).agg(
-        F.avg((F.col("prediction") == F.col("indexedLabel")).cast("double"))).collect()[0][0]
-    depth = max(t.depth for t in rf.trees)
-    return spark.createDataFrame(
-        [(fit.model_id, rf.getNumTrees, depth, rf.totalNumNodes, float(acc))],
-        "model_id string, num_trees int, max_depth int, total_nodes int, train_accuracy double",
+    forest, train = fit_from_tables(split_examples(spark, folder, [PARITY_ITEM]), PARITY_ITEM)
+    right = (F.col("prediction") == F.col("indexedLabel")).cast("double")
+    return forest.transform(train).agg(F.avg(right).alias("train_accuracy")).select(
+        F.lit(model_id(PARITY_ITEM)).alias("model_id"), F.lit(forest.getNumTrees).alias("num_trees"),
+        F.lit(max(t.depth for t in forest.trees)).alias("max_depth"), F.lit(forest.totalNumNodes).alias("total_nodes"),
+        "train_accuracy",
     )
 
 
@@ -280,52 +309,81 @@ def predict_native(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("item_id", "user_id", "label", "class_index", F.col("native").alias("prediction"))
 
 
-def _parity_items(spark: SparkSession, folder: str, items):
-    """Fit and publish ``items``, then check what was published; returns (nodes, results)."""
-    params = ml.ForestParams()
-    split = split_examples(spark, folder, items)
-    fits = fit_items(split, items, params)
-    if not fits:
-        return None, []
-    root = run_folder(spark, "model_store")
-    nodes = publish_fits(spark, fits, params, root)
-    published = read_published(spark, root, fits)
+REPORT_SCHEMA = ("model_id string, num_trees int, nodes int, leaves int, rows bigint, diffs bigint, "
+                 "test_error double")
 
-    def check(f: ItemFit) -> tuple:
-        r = parity(f, published[f.item_id], _test_rows(split, f.item_id)).collect()[0]
-        error = 1.0 - r["correct"] / r["rows"] if r["rows"] else 0.0
-        return f, r["rows"], r["diffs"], error
 
-    with ThreadPoolExecutor(max_workers=fit_threads(spark, len(fits))) as pool:
-        out = list(pool.map(check, [fits[i] for i in sorted(fits)]))
-    return nodes, out
+def fingerprints(split: DataFrame, params: ml.ForestParams) -> dict[int, tuple[int, int, str]]:
+    """For each item, its training and test rows, and a text that changes with its examples or ``params``."""
+    entries = F.array_sort(F.map_entries("features"))
+    found = split.groupBy("item_id").agg(
+        F.count(F.when(F.col("side") == "train", 1)).alias("train"), F.count(F.when(F.col("side") == "test", 1)).alias("test"),
+        F.bit_xor(F.xxhash64("user_id", "side", "label", entries)).alias("examples"),
+    ).select("item_id", "train", "test", F.sha2(F.concat_ws(" ", "train", "test", "examples", F.lit(repr(params))), 256).alias("all"))
+    return {r["item_id"]: (r["train"], r["test"], r["all"][:16]) for r in found.collect()}
+
+
+def train_items(split: DataFrame, items, root: str, params: ml.ForestParams = ml.ForestParams()) -> DataFrame:
+    """Train, check and publish a forest for each of ``items`` that has training rows.
+
+    Every forest becomes a version of its own under ``root`` as soon as it is fitted, with a
+    report of how it and its published tables did on the test rows. An item whose newest
+    version comes from the same examples and parameters is left alone, so a run after a
+    failed one trains only what is missing. If a fit fails, the others are still published
+    before the error is raised, and earlier versions stay readable. Returns the reports.
+    """
+    spark = split.sparkSession
+    found = fingerprints(split, params)
+    present = [i for i in items if i in found and found[i][0]]
+
+    def train(item: int) -> str:
+        train_rows, test_rows, fingerprint = found[item]
+        store = VersionedStore(spark, f"{root}/{model_id(item)}")
+        latest = store.latest()
+        if latest and latest.endswith(f"-{fingerprint}"):
+            return store.version_path(latest)
+        label = f"{libsvm_io.new_version_label()}-{fingerprint}"
+        path = store.version_path(label)
+        fit = fit_item(split, item, train_rows, test_rows, params)
+        write_model(spark, path, fit, export_fits(spark, {item: fit}, params))
+        published = read_models(spark, [path])[fit.model_id]
+        checked = parity(fit, published, _test_rows(split, item)).first()
+        shape = ml.tree_shape(spark.read.parquet(f"{path}/nodes")).first()
+        error = 1.0 - checked["correct"] / checked["rows"] if checked["rows"] else 0.0
+        report = (fit.model_id, shape["num_trees"], shape["nodes"], shape["leaves"], checked["rows"], checked["diffs"], error)
+        spark.createDataFrame([report], REPORT_SCHEMA).write.parquet(f"{path}/report")
+        store.mark_complete(label)
+        return path
+
+    with ThreadPoolExecutor(max_workers=fit_threads(spark, len(present))) as pool:
+        jobs = {item: pool.submit(train, item) for item in present}
+    failed = {item: job.exception() for item, job in jobs.items() if job.exception()}
+    if failed:
+        raise RuntimeError(f"no forest for items {sorted(failed)}; the others are published") from next(iter(failed.values()))
+    reports = [f"{job.result()}/report" for job in jobs.values()]
+    return spark.read.schema(REPORT_SCHEMA).parquet(*reports) if reports else spark.createDataFrame([], REPORT_SCHEMA)
 
 
 def forest_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Item 10: test rows scored natively and from the exported tables; differences."""
-    _nodes, res = _parity_items(spark, folder, [PARITY_ITEM])
-    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
-                                 "model_id string, rows bigint, diffs bigint")
+    split = split_examples(spark, folder, [PARITY_ITEM])
+    return train_items(split, [PARITY_ITEM], run_folder(spark, "model_store")).select("model_id", "rows", "diffs")
 
 
 def item_forest_parity_all(spark: SparkSession, folder: str) -> DataFrame:
     """Parity of the exported forests of all target items."""
-    _nodes, res = _parity_items(spark, folder, TARGETS)
-    return spark.createDataFrame([(f.model_id, rows, diffs) for f, rows, diffs, _err in res],
-                                 "model_id string, rows bigint, diffs bigint")
-
-
-def train_item_forests(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit, export and publish one forest per target item, with parity on test rows."""
-    nodes, res = _parity_items(spark, folder, TARGETS)
-    out = []
-    shapes = {r["model_id"]: r for r in ml.tree_shape(nodes).collect()} if res else {}
-    for f, _rows, diffs, error in res:
-        shape = shapes[f.model_id]
-        out.append((f.model_id, shape["num_trees"], shape["nodes"], shape["leaves"], error, diffs))
-    return spark.createDataFrame(
-        out, "model_id string, num_trees int, nodes int, leaves int, test_error double, diffs bigint"
-    )
+    split = split_examples(spark, folder, TARGETS)
+    return train_items(split, TARGETS, run_folder(spark, "model_store")).select("model_id", "rows", "diffs")
+
+
+def train_item_forests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Fit, export and publish one forest per target item, with parity on test rows.
+
+    On the same ``root``, a later run trains only items that have no forest yet or whose
+    examples have changed.
+    """
+    reports = train_items(split_examples(spark, folder, TARGETS), TARGETS, root or run_folder(spark, "model_store"))
+    return reports.select("model_id", "num_trees", "nodes", "leaves", "test_error", "diffs")
 
 
 def train_export_compare(spark: SparkSession, folder: str, num_trees: int = 20) -> DataFrame:
@@ -340,7 +398,7 @@ def train_export_compare(spark: SparkSession, folder: str, num_trees: int = 20)
         F.xxhash64("label", F.array_sort(F.map_entries("features"))).alias("user_id"), "label", "features",
     )
     ex = ml.with_vectors(ts.train_test_split(ex), LAYOUT.width)
-    split = materialize(ex, run_folder(spark, "split_examples"))
+    split = lay_out_by_item(ex, run_folder(spark, "split_examples"))
     params = ml.ForestParams(num_trees=num_trees)
     fits = fit_items(split, [PARITY_ITEM], params)
     f = fits[PARITY_ITEM]
@@ -377,10 +435,15 @@ def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return e.select("vec_id", F.col("embedding").cast("array<double>").alias("features"), "label")
 
 
+def is_point() -> F.Column:
+    """Whether ``features`` has a value in every place; other rows cannot be clustered."""
+    return F.coalesce((F.size("features") > 0) & ~F.exists("features", F.isnull), F.lit(False))
+
+
 def _fit_kmeans(points: DataFrame):
-    """Fit on the points that have values; rows without an embedding cannot be clustered."""
+    """The model fitted on all points, and the points with their vectors."""
     ensure_checkpoint_dir(points.sparkSession)
-    vec = points.where(F.col("features").isNotNull()).withColumn("vec", doubles_to_vector(F.col("features")))
+    vec = points.where(is_point()).withColumn("vec", doubles_to_vector(F.col("features")))
     return ml.fit_kmeans(vec, KMEANS_K, 20, KMEANS_SEED), vec
 
 
@@ -397,11 +460,11 @@ def train_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_kmeans_native(spark: SparkSession, folder: str) -> DataFrame:
-    """The fitted model's assignment of every embedding (null where it has none)."""
+    """The fitted model's assignment of every embedding (null where one is missing or has a null value)."""
     points = _embeddings(spark, folder)
     model, vec = _fit_kmeans(points)
     native = model.transform(vec).select("vec_id", F.col("prediction").cast("int").alias("cluster"))
-    empty = points.where(F.col("features").isNull()).select("vec_id", F.lit(None).cast("int").alias("cluster"))
+    empty = points.where(~is_point()).select("vec_id", F.lit(None).cast("int").alias("cluster"))
     return native.unionByName(empty)
 
 

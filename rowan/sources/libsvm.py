@@ -82,35 +82,30 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     )
 
 
+PUBLISHED_SCHEMA = "tree_id int, record string, published_at timestamp, model_id string, version string"
+
+
 def publish_versions(spark: SparkSession, records: DataFrame, root: str) -> None:
     """Store every (model_id, published_at) group as its own complete version.
 
-    One distributed write lays out ``model_id=<id>/version=<micros>``; each version is
-    then marked complete. Publishes are few (one per model release), so their keys
-    are listed on the driver to place the markers.
+    One distributed write lays out ``model_id=<id>/version=<time of publish>-<time of writing>``;
+    each version is then marked complete. A group that is stored again gets a new version, which
+    readers prefer to the old one. Publishes are few (one per model release), so their keys are
+    listed on the driver to place the markers.
     """
-    v = records.withColumn("version", F.lpad(F.unix_micros("published_at").cast("string"), 20, "0"))
+    published = F.lpad(F.unix_micros("published_at").cast("string"), 20, "0")
+    v = records.withColumn("version", F.concat(published, F.lit(f"-{new_version_label()}")))
     v.select("model_id", "version", "tree_id", "record", "published_at") \
-        .write.partitionBy("model_id", "version").parquet(root)
+        .write.mode("append").partitionBy("model_id", "version").parquet(root)
     for r in v.select("model_id", "version").distinct().collect():
         VersionedStore(spark, f"{root}/model_id={r['model_id']}").mark_complete(r["version"])
 
 
 def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """``model_id, version, tree_id, record`` of the newest complete version of every model."""
-    parts = []
-    for name in list_dirs(spark, root):
-        if not name.startswith("model_id="):
-            continue
-        store = VersionedStore(spark, f"{root}/{name}")
-        latest = store.latest()
-        if latest is None:
-            continue
-        parts.append(spark.read.parquet(store.version_path(latest))
-                     .withColumn("model_id", F.lit(name[len("model_id="):])))
-    if not parts:
+    """``model_id, version, tree_id, record`` of the newest complete version of every model, in one scan."""
+    stores = [VersionedStore(spark, f"{root}/{name}") for name in list_dirs(spark, root) if name.startswith("model_id=")]
+    paths = [store.version_path(label) for store in stores if (label := store.latest())]
+    if not paths:
         raise FileNotFoundError(f"no complete model version under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model_id", F.col("published_at").alias("version"), "tree_id", "record")
+    rows = spark.read.schema(PUBLISHED_SCHEMA).option("basePath", root).parquet(*paths)
+    return rows.select("model_id", F.col("published_at").alias("version"), "tree_id", "record")

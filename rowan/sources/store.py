@@ -67,11 +67,12 @@ class VersionedStore:
     def version_path(self, label: str) -> str:
         return f"{self.root}/version={label}"
 
-    def complete_versions(self) -> list[str]:
+    def complete_versions(self, prefix: str = "") -> list[str]:
+        """Labels of the complete versions, oldest first; only those that begin with ``prefix``."""
         labels = []
         for name in _children(self.spark, self.root):
             m = _VERSION.match(name)
-            if m and _exists(self.spark, f"{self.root}/{name}/{MARKER}"):
+            if m and m.group(1).startswith(prefix) and _exists(self.spark, f"{self.root}/{name}/{MARKER}"):
                 labels.append(m.group(1))
         return sorted(labels)
 

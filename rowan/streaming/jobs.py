@@ -2,7 +2,7 @@
 profile store current from the profile write log.
 
 Each micro-batch becomes one version of a store, marked complete after all its rows are
-written. A batch that runs again after a stop finds its version complete and is skipped,
+written. A batch that runs again after a stop finds its version complete and adds none,
 and a version that a stop left incomplete is never read. With the checkpoint, a restart on
 the same ``root`` neither loses nor repeats output.
 """
@@ -10,6 +10,8 @@ the same ``root`` neither loses nor repeats output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +25,45 @@ from rowan.sources.store import VersionedStore, new_label
 from rowan.sources.tables import Tables
 
 FILES_PER_BATCH = 1000
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",  # a batch saves only its changes
+}
 FOLDED = ".folded-"  # in the label of a version that takes the place of all before it
 
 
-def follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int) -> None:
-    """Hand the new Parquet rows at ``path`` (a file or a folder of files) to ``handle``, batch by batch."""
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, so it need not fit in the executors' memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def follow(spark: SparkSession, path: str, schema, handle, root: str, files_per_batch: int,
+           prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows, mode: str = "append") -> None:
+    """Hand the new Parquet rows at ``path`` (a file or a folder of files) to ``handle``, batch by batch.
+
+    ``prepare`` is applied to the stream itself and may keep state from batch to batch. What
+    it keeps is right only if ``handle`` runs every batch it gets, repeated ones included.
+    """
     # As a pattern, because a stream takes a plain path for a folder, and a table may be one file.
     pattern = f"{path[:-1]}[{path[-1]}]"
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (prepare(stream).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
+                 .outputMode(mode).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def batch_versions(store: VersionedStore, batch_id: int) -> list[str]:
     """The complete versions that a batch has written; none if it has to run."""
-    return [v for v in store.complete_versions() if v.startswith(f"{batch_id:020d}-")]
+    return store.complete_versions(f"{batch_id:020d}-")
 
 
 def new_version(batch_id: int) -> str:
@@ -53,6 +78,11 @@ def current_versions(store: VersionedStore) -> list[str]:
     return versions[folded[-1]:] if folded else versions
 
 
+def folded_label(newest: str) -> str:
+    """A label for the version that takes the place of ``newest`` and all before it."""
+    return f"{newest.split(FOLDED)[0]}{FOLDED}{new_label()}"
+
+
 def read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> DataFrame:
     """The rows of all current versions; none if nothing is written yet."""
     paths = [store.version_path(v) for v in current_versions(store)]
@@ -60,7 +90,7 @@ def read_versions(spark: SparkSession, store: VersionedStore, schema: str) -> Da
 
 
 ANSWER_SCHEMA = ("request_id bigint, user_id bigint, requested_at timestamp, received_at timestamp, source string, "
-                 "item_id bigint, score double, answered boolean, received_on date")
+                 "item_id bigint, score double, answered boolean")
 
 
 def answer_requests(
@@ -74,29 +104,25 @@ def answer_requests(
     """Stream the requests at ``requests_path``; answer each request id once.
 
     ``recommendations`` is a static ``(user_id, item_id, score)`` table, one row per stored
-    profile. Redeliveries are exact copies, so a copy is looked for only among the requests
-    received on the days of its batch; however late a request comes, it is answered. The sink
-    keeps answers (``answered=true``) apart from requests without a user or a profile. The
-    answers are returned.
+    profile. The stream's state holds the ids of all requests received so far, so a batch
+    costs what it brings, and a request is answered however late it comes. The sink keeps
+    answers (``answered=true``) apart from requests without a user or a profile. The answers
+    are returned.
     """
     sink = VersionedStore(spark, f"{root}/answers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_versions(sink, batch_id):
-            return
         # Read back in the caller's session, where adaptive execution can split a busy user.
         path = f"{root}/received/{new_version(batch_id)}"
         batch.write.parquet(path)
-        rows = spark.read.schema(request_schema).parquet(path).dropDuplicates(["request_id"])
-        rows = rows.withColumn("received_on", F.to_date("received_at"))
-        first, last = rows.agg(F.min("received_on"), F.max("received_on")).first()
-        if first is not None:
-            earlier = read_versions(spark, sink, ANSWER_SCHEMA).where(F.col("received_on").between(first, last))
-            rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
+        if batch_versions(sink, batch_id):
+            return
+        rows = spark.read.schema(request_schema).parquet(path)
         found = rows.join(recommendations, "user_id", "left").withColumn("answered", F.col("item_id").isNotNull())
-        sink.write(found, new_version(batch_id), partition_by=["answered", "received_on"])
+        sink.write(found, new_version(batch_id), partition_by=["answered"])
 
-    follow(spark, requests_path, request_schema, handle, root, files_per_batch)
+    follow(spark, requests_path, request_schema, handle, root, files_per_batch,
+           prepare=lambda requests: requests.dropDuplicates(["request_id"]))
     return read_versions(spark, sink, ANSWER_SCHEMA).where("answered").select("request_id", "user_id", "item_id", "score")
 
 
@@ -133,7 +159,7 @@ def compact_profile_store(store: VersionedStore) -> DataFrame:
     versions = current_versions(store)
     folded = fold_versions(store)
     if versions and not (len(versions) == 1 and FOLDED in versions[0]):
-        folded = store.write(folded, f"{versions[-1].split(FOLDED)[0]}{FOLDED}{new_label()}")
+        folded = store.write(folded, folded_label(versions[-1]))
     return folded.select("user_id", decode_profile(F.col("profile")).alias("features"), "written_at")
 
 

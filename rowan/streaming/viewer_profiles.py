@@ -3,26 +3,70 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowan.operators import features as feat
 from rowan.operators import quality
 from rowan.session import materialize, run_folder
 from rowan.sources.store import VersionedStore
 from rowan.sources.tables import Tables
-from rowan.streaming.jobs import FILES_PER_BATCH, batch_versions, follow, new_version, read_versions
+from rowan.streaming.jobs import (
+    FILES_PER_BATCH,
+    batch_versions,
+    current_versions,
+    folded_label,
+    follow,
+    new_version,
+    read_versions,
+)
 
-RATING_SCHEMA = "user_id bigint, item_id bigint, rating int, rated_at timestamp"
 PROFILE_SCHEMA = "user_id bigint, features map<int,double>, batch bigint"
+RATED_SCHEMA = "user_id bigint, items array<bigint>, newest array<bigint>"
 BEFORE_RATINGS = -1  # the batch number of the profiles that hold demographics alone
+FOLD_AFTER = 50  # versions of the profile store that readers put up with
 
 
 def current_profiles(store: VersionedStore) -> DataFrame:
     """Each viewer's profile as the newest batch that changed it left it."""
+    return newest_profiles(store).select("user_id", "features")
+
+
+def newest_profiles(store: VersionedStore) -> DataFrame:
     rows = read_versions(store.spark, store, PROFILE_SCHEMA)
-    return rows.groupBy("user_id").agg(F.max_by("features", "batch").alias("features"))
+    newest = rows.groupBy("user_id").agg(F.max_by(F.struct("features", "batch"), "batch").alias("newest"))
+    return newest.select("user_id", "newest.features", "newest.batch")
+
+
+def keep_newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a viewer's ratings to those kept of them; returns all of them if any has changed.
+
+    ``newest`` holds one packed rating for each title. No more than the catalog's titles are
+    ever kept of a viewer, however often they rate.
+    """
+    items, newest = (np.array(kept, np.int64) for kept in (state.get if state.exists else ([], [])))
+    rated = [(frame["item_id"].to_numpy(np.int64), frame["packed"].to_numpy(np.int64)) for frame in frames]
+    all_items = np.concatenate([items, *(r[0] for r in rated)])
+    all_packed = np.concatenate([newest, *(r[1] for r in rated)])
+    order = np.lexsort((all_packed, all_items))
+    all_items, all_packed = all_items[order], all_packed[order]
+    last = np.append(all_items[1:] != all_items[:-1], True)
+    kept_items, kept = all_items[last], all_packed[last]
+    if not (np.array_equal(kept_items, items) and np.array_equal(kept, newest)):
+        state.update((kept_items.tolist(), kept.tolist()))
+        yield pd.DataFrame({"user_id": [key[0]], "items": [kept_items], "newest": [kept]})
+
+
+def ratings_by_viewer(ratings: DataFrame) -> DataFrame:
+    """For each viewer of whom a batch of the stream brings something new, all newest ratings so far."""
+    packed = ratings.select("user_id", "item_id", quality.packed_rating().alias("packed"))
+    return packed.groupBy("user_id").applyInPandasWithState(
+        keep_newest, RATED_SCHEMA, "items array<bigint>, newest array<bigint>", "update", GroupStateTimeout.NoTimeout)
 
 
 def maintain_viewer_profiles(
@@ -36,37 +80,43 @@ def maintain_viewer_profiles(
 ) -> DataFrame:
     """Stream the ratings at ``ratings_path`` into a store of profiles; returns its current state.
 
-    A batch adds its newest valid ratings to a table of ratings, and then computes the
-    profiles of the viewers it rates for anew from all their ratings there. Since the newest
-    rating of a title wins wherever it arrived, order, lateness and copies change nothing.
-    Rejected ratings go to a quarantine table with the reason.
+    The stream's state holds the newest rating that each viewer gave each title. A batch
+    updates it and computes anew the profiles of the viewers it changes, so it costs what it
+    brings, whatever was rated before. Since the newest rating of a title wins wherever it
+    arrived, order, lateness and copies change nothing. A second stream over the same ratings
+    writes the rejected ones to a quarantine table with the reason.
     """
-    ratings, profiles, quarantine = (VersionedStore(spark, f"{root}/{name}") for name in ("ratings", "profiles", "quarantine"))
+    profiles, quarantine = VersionedStore(spark, f"{root}/profiles"), VersionedStore(spark, f"{root}/quarantine")
     status = materialize(viewer_status, f"{root}/viewers/{uuid.uuid4().hex}")
 
+    def reject(batch: DataFrame, batch_id: int) -> None:
+        if not batch_versions(quarantine, batch_id):
+            quarantine.write(batch.distinct(), new_version(batch_id))
+
     def store_profiles(viewers: DataFrame, rated: DataFrame, batch_id: int) -> None:
         computed = feat.user_profiles(viewers, rated, catalog)
         profiles.write(computed.withColumn("batch", F.lit(batch_id).cast("bigint")), new_version(batch_id))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Read back in the caller's session, where adaptive execution can split a busy title.
+        path = f"{root}/rated/{new_version(batch_id)}"
+        batch.write.parquet(path)
         if batch_versions(profiles, batch_id):
             return
-        if not batch_versions(ratings, batch_id):
-            # Read back in the caller's session, where adaptive execution can split a busy title.
-            path = f"{root}/received/{new_version(batch_id)}"
-            batch.select("user_id", "item_id", "rating", "rated_at").write.parquet(path)
-            received = spark.read.schema(RATING_SCHEMA).parquet(path)
-            checked = materialize(quality.quarantine_ratings(received, status, catalog), f"{path}-checked")
-            if not batch_versions(quarantine, batch_id):
-                quarantine.write(checked.where(~F.col("valid")).drop("valid"), new_version(batch_id))
-            ratings.write(quality.newest_ratings(checked.where("valid")), new_version(batch_id))
-        touched = ratings.read(batch_versions(ratings, batch_id)[0]).select("user_id").distinct()
-        known = read_versions(spark, ratings, RATING_SCHEMA).join(touched, "user_id", "left_semi")
-        store_profiles(status.join(touched, "user_id", "left_semi"), quality.newest_ratings(known), batch_id)
+        touched = spark.read.schema(RATED_SCHEMA).parquet(path)
+        each = touched.select("user_id", F.inline(F.arrays_zip("items", "newest")))
+        rated = each.select("user_id", F.col("items").alias("item_id"), quality.unpacked_rating(F.col("newest")).alias("rating"))
+        store_profiles(status.join(touched.select("user_id"), "user_id", "left_semi"), rated, batch_id)
+        versions = current_versions(profiles)
+        if len(versions) > FOLD_AFTER:
+            profiles.write(newest_profiles(profiles), folded_label(versions[-1]))
 
     if not batch_versions(profiles, BEFORE_RATINGS):
-        store_profiles(status, spark.createDataFrame([], RATING_SCHEMA), BEFORE_RATINGS)
-    follow(spark, ratings_path, rating_schema, handle, root, files_per_batch)
+        store_profiles(status, spark.createDataFrame([], "user_id bigint, item_id bigint, rating int"), BEFORE_RATINGS)
+    follow(spark, ratings_path, rating_schema, reject, f"{root}/rejected", files_per_batch,
+           lambda ratings: quality.check_ratings(ratings, status, catalog).where("not valid").drop("valid"))
+    follow(spark, ratings_path, rating_schema, handle, root, files_per_batch,
+           lambda ratings: ratings_by_viewer(quality.usable_ratings(ratings, catalog)), mode="update")
     return current_profiles(profiles)
 
 
