@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowan.llm.backoff_model import score_texts
 from rowan.llm.decontamination import find_benchmark_items
 from rowan.llm.jaccard_join import join_similar
 from rowan.llm.language_id import fit_languages, identify_languages
@@ -97,3 +98,10 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, by word pairs learnt from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
