@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rowan.llm.learning import word_hashes
 from rowan.session import run_folder
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 TURING = 5  # counts up to this one are discounted by the numbers of n-grams with each count
 # Two marks that no word can be equal to, since a word holds no space.
 START, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
@@ -35,6 +35,25 @@ FIGURES = "n_tokens long, n_known long, train_tokens long, base_score double, sc
 FOUND = f"kind string, block long, place long, {FIGURES}, context long, times long, left_over double, seen double"
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their distances, all first bytes before all second ones, so that zeros compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    bytes_of = np.frombuffer(packed, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(bytes_of).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the greatest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpack_counts(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // n}").astype(np.int64)
+
+
 class Words:
     """The words and pairs of a block of texts; ``word``, ``before`` and ``pair`` number them for each token."""
 
@@ -45,6 +64,7 @@ class Words:
         first = np.append(True, self.doc[1:] != self.doc[:-1])
         before = np.where(first, START, np.roll(tokens, 1))
         self.words, number = np.unique(np.concatenate([tokens, before]), return_inverse=True)
+        number = number.astype(np.int32)
         self.word, self.before = number[: len(tokens)], number[len(tokens) :]
         pairs = (before * np.uint64(0x9E3779B97F4A7C15)) + tokens
         pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,7 +76,7 @@ def ask(block: int, parts: int, pairs: bool, keys: np.ndarray, learnt: np.ndarra
     edges = np.array([(p << 64) // parts for p in range(parts)], np.uint64)
     cuts = [*np.searchsorted(keys, edges).tolist(), len(keys)]
     return pd.DataFrame([
-        (block, p, pairs, keys[a:b].tobytes(), learnt[a:b].astype(np.int64).tobytes(), held[a:b].tobytes())
+        (block, p, pairs, pack_keys(keys[a:b]), pack_counts(learnt[a:b]), held[a:b].tobytes())
         for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
     ], columns=["block", "part", "pairs", "keys", "learnt", "held"])
 
@@ -70,9 +90,10 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """
     tally, out = np.zeros(2 * (TURING + 1) + 2), []
     for pairs, same in rows.sort_values("block").groupby("pairs"):
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in same["keys"]])
+        sizes = [len(k) // 8 for k in same["keys"]]
+        keys = np.concatenate([unpack_keys(k) for k in same["keys"]])
         unique, first, number = np.unique(keys, return_index=True, return_inverse=True)
-        learnt = np.bincount(number, np.concatenate([np.frombuffer(n, np.int64) for n in same["learnt"]])).astype(np.int64)
+        learnt = np.bincount(number, np.concatenate(list(map(unpack_counts, same["learnt"], sizes)))).astype(np.int64)
         if pairs:
             mark = np.zeros(len(keys), bool)
             mark[first] = True
@@ -83,9 +104,9 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         tally[at : at + TURING + 1] += np.bincount(counted[counted <= TURING + 1], minlength=TURING + 2)[1:]
         if not pairs:
             tally[-2:] += counted.sum(), np.count_nonzero(counted)
-        ends = np.cumsum([len(k) // 8 for k in same["keys"]])
+        ends = np.cumsum(sizes)
         for block, part, a, b in zip(same["block"], same["part"], [0, *ends[:-1]], ends):
-            out.append((block, part, pairs, learnt[number[a:b]].tobytes(), mark[a:b].tobytes(), None))
+            out.append((block, part, pairs, pack_counts(learnt[number[a:b]]), mark[a:b].tobytes(), None))
     out[0] = (*out[0][:-1], tally)
     return pd.DataFrame(out, columns=["block", "part", "pairs", "learnt", "mark", "tally"])
 
@@ -108,8 +129,9 @@ def score_block(rows: pd.DataFrame, told: pd.DataFrame) -> Iterator[pd.DataFrame
     of which word (``need``); and what this block's pairs add to the weights (``weight``)."""
     has = Words(rows["text"])
     told = told.sort_values(["pairs", "part"])
-    counts, marks = ([np.concatenate([np.frombuffer(x, kind) for x in told.loc[told["pairs"] == pairs, name]]) for pairs in (False, True)]
-                     for name, kind in (("learnt", np.int64), ("mark", bool)))
+    sides = [told[told["pairs"] == pairs] for pairs in (False, True)]
+    marks = [np.concatenate([np.frombuffer(m, bool) for m in side["mark"]]) for side in sides]
+    counts = [np.concatenate([unpack_counts(n, len(m)) for n, m in zip(side["learnt"], side["mark"])]) for side in sides]
     *numbers, total, types = told["totals"].iat[0]
     of_words, of_pairs = np.array(numbers).reshape(2, -1)
 
