@@ -30,7 +30,7 @@ TURING = 5  # counts up to this one are discounted by the numbers of n-grams wit
 START, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
 
 ASKED = "block long, part long, pairs boolean, keys binary, learnt binary, held binary"
-TOLD = "block long, part long, pairs boolean, learnt binary, mark binary, tally array<double>"
+TOLD = "block long, part long, pairs boolean, size long, marked binary, tally array<double>"
 FIGURES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 FOUND = f"kind string, block long, place long, {FIGURES}, context long, times long, left_over double, seen double"
 
@@ -84,8 +84,8 @@ def ask(block: int, parts: int, pairs: bool, keys: np.ndarray, learnt: np.ndarra
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """The counts of one range of keys over all blocks, returned to each block in its own order.
 
-    ``mark`` says of a word whether a text that is not learnt from has it, and of a pair whether
-    this is the one block that accounts for it. ``tally``, on one row, has the numbers of words
+    ``marked`` has twice each count, and 1 more for a word that a text not learnt from has, and for a
+    pair if this is the one block that accounts for it. ``tally``, on one row, has the numbers of words
     and then of pairs with each small count, all learnt words, and different ones.
     """
     tally, out = np.zeros(2 * (TURING + 1) + 2), []
@@ -106,9 +106,9 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
             tally[-2:] += counted.sum(), np.count_nonzero(counted)
         ends = np.cumsum(sizes)
         for block, part, a, b in zip(same["block"], same["part"], [0, *ends[:-1]], ends):
-            out.append((block, part, pairs, pack_counts(learnt[number[a:b]]), mark[a:b].tobytes(), None))
+            out.append((block, part, pairs, b - a, pack_counts(2 * learnt[number[a:b]] + mark[a:b]), None))
     out[0] = (*out[0][:-1], tally)
-    return pd.DataFrame(out, columns=["block", "part", "pairs", "learnt", "mark", "tally"])
+    return pd.DataFrame(out, columns=["block", "part", "pairs", "size", "marked", "tally"])
 
 
 def discounted(counts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -130,8 +130,8 @@ def score_block(rows: pd.DataFrame, told: pd.DataFrame) -> Iterator[pd.DataFrame
     has = Words(rows["text"])
     told = told.sort_values(["pairs", "part"])
     sides = [told[told["pairs"] == pairs] for pairs in (False, True)]
-    marks = [np.concatenate([np.frombuffer(m, bool) for m in side["mark"]]) for side in sides]
-    counts = [np.concatenate([unpack_counts(n, len(m)) for n, m in zip(side["learnt"], side["mark"])]) for side in sides]
+    marked = [np.concatenate(list(map(unpack_counts, side["marked"], side["size"]))) for side in sides]
+    counts, marks = [m >> 1 for m in marked], [m % 2 == 1 for m in marked]
     *numbers, total, types = told["totals"].iat[0]
     of_words, of_pairs = np.array(numbers).reshape(2, -1)
 
