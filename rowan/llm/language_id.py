@@ -9,7 +9,6 @@ run has a weight in those languages that know it, and costs nothing to keep for
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from rowan.llm.learning import sample_classes
 
 ORDER = 3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 CHUNK = 1 << 16
 
 
@@ -160,12 +158,17 @@ def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
     return total
 
 
+def holds_letter(text: str | None) -> bool:
+    """Whether a text has a letter of any script; numerals such as ½ and Ⅷ are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def has_letter(text: str = "text") -> Column:
     """Whether a text has a letter of any script; a null text has none."""
 
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([t is not None and LETTER.search(t) is not None for t in texts], dtype=bool)
+        return pd.Series([holds_letter(t) for t in texts], dtype=bool)
 
     return found(F.col(text))
 
@@ -185,7 +188,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
         known = shared.value
         found = []
         for t in texts:
-            if t is None or not known.languages or not LETTER.search(t):
+            if not known.languages or not holds_letter(t):
                 found.append((UNKNOWN, 0.0))
                 continue
             bits = code_lengths(known, t)

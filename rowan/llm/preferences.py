@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A conversation longer than this many turns continues in further pieces.
-PIECE_TURNS = 1000
-
 
 def render_turn(role: Column, text: Column) -> Column:
     """A turn between the marks that chat models are trained with."""
     return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("\n"))
 
 
-def format_preferences(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
+def format_preferences(turns: DataFrame) -> DataFrame:
     """Pair up completions behind the longest run of turns that both conversations begin with.
 
     ``turns`` has one row for each turn: ``pair_id``, ``side`` ("chosen" or "rejected"),
@@ -23,11 +20,11 @@ def format_preferences(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> Data
     with the same ``turn`` follow each other by role and text. Rows with a null pair, turn
     or another side take no part.
 
-    Returns ``pair_id``, ``piece`` (int), ``prompt`` (string), and ``chosen`` and ``rejected``:
+    Returns one row for each pair: ``pair_id``, ``prompt`` (string), and ``chosen`` and ``rejected``:
     arrays of (``text``, ``trained``) whose texts joined are the completion. Only assistant
     turns are trained on. The prompt is null-free; a side that holds nothing beyond the
-    prompt, or no turn at all, is an empty array. Pairs have one row, with piece 0, unless a
-    side is longer than ``piece_turns``; the texts of the pieces then follow one another.
+    prompt, or no turn at all, is an empty array. However long a conversation is and however
+    its turns are numbered, its prompt is rendered once.
     """
     rows = (
         turns.where("pair_id is not null and turn is not null and side in ('chosen', 'rejected')")
@@ -40,9 +37,8 @@ def format_preferences(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> Data
         *[F.array_sort(F.collect_list(F.when(F.col("side") == s, said))).alias(s) for s in ("chosen", "rejected")]
     )
     parted = by_turn.groupBy("pair_id").agg(F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("parts_at"))
-    pieces = by_turn.join(parted, "pair_id").select(
+    compared = by_turn.join(parted, "pair_id").select(
         "pair_id", "turn", "chosen", "rejected",
-        F.floor(F.col("turn") / piece_turns).cast("int").alias("piece"),
         (F.col("parts_at").isNull() | (F.col("turn") < F.col("parts_at"))).alias("shared"),
     )
 
@@ -57,4 +53,4 @@ def format_preferences(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> Data
         ).alias(side)
 
     prompt = F.array_join(F.transform(gathered("chosen", F.col("shared")), lambda t: render_turn(t["role"], t["text"])), "")
-    return pieces.groupBy("pair_id", "piece").agg(prompt.alias("prompt"), completion("chosen"), completion("rejected"))
+    return compared.groupBy("pair_id").agg(prompt.alias("prompt"), completion("chosen"), completion("rejected"))

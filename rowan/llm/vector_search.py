@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERY_BLOCK = 4096
-CANDIDATE_BLOCK = 8192
+CANDIDATE_BLOCK = 2048
 FIRST = 64  # candidates that set the first threshold
 
 
@@ -80,8 +80,9 @@ def search(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int
 
     ``vector`` holds whole numbers (array of long) and ``key`` a long. A query is not its own
     candidate. Rows with a null vector or key take no part, and vectors of different widths
-    are not compared. Repeated rows count once each. Every block of queries meets every block
-    of candidates, and only the best rows of each meeting are kept and merged.
+    are not compared; empty ones score 0 with each other. Repeated rows count once each. The
+    blocks of candidates are dealt to as many shares as there are shuffle partitions, and each
+    share gets a copy of all queries. Only the best rows of each meeting are kept and merged.
 
     Returns ``query_id``, ``rank`` (int, from 1), ``vec_id`` and ``score`` (long), with equal
     scores in the order of ``vec_id``; fewer than ``k`` rows where there are fewer candidates.
@@ -90,22 +91,26 @@ def search(vectors: DataFrame, queries: DataFrame, key: str, vector: str, k: int
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("v")).where("id is not null and v is not null")
 
+    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = pack(rows(queries).repartition("id"), QUERY_BLOCK).select(
-        "width", F.col("ids").alias("query_ids"), F.col("data").alias("queries")
+        "width", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+        F.col("ids").alias("query_ids"), F.col("data").alias("queries"),
     )
-    held = pack(rows(vectors), CANDIDATE_BLOCK)
+    held = pack(rows(vectors), CANDIDATE_BLOCK).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int"))
+    # With a number of partitions, so that a few large blocks are not merged into one task.
+    held, asked = (side.repartition(shares, "width", "share") for side in (held, asked))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                shape = (-1, r.width)
+                ids, query_ids = np.frombuffer(r.ids, np.int64), np.frombuffer(r.query_ids, np.int64)
                 found = best_in_block(
-                    np.frombuffer(r.ids, np.int64), np.frombuffer(r.data, np.int64).reshape(shape),
-                    np.frombuffer(r.query_ids, np.int64), np.frombuffer(r.queries, np.int64).reshape(shape), k,
+                    ids, np.frombuffer(r.data, np.int64).reshape(len(ids), r.width),
+                    query_ids, np.frombuffer(r.queries, np.int64).reshape(len(query_ids), r.width), k,
                 )
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    pairs = held.join(asked, "width").mapInPandas(meet, "query_id long, vec_id long, score long")
+    pairs = held.join(asked, ["width", "share"]).mapInPandas(meet, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -17,7 +17,7 @@ from rowan.llm.quality import fit_quality, score_quality
 from rowan.llm.toxicity import fit_toxicity, score_toxicity
 from rowan.sources.tables import read_table
 
-ODD = [(1, None), (2, ""), (3, "12 %"), (4, "word " * 50_000), (4, "word")]
+ODD = [(1, None), (2, ""), (3, "12 %"), (3, "½ ² ① Ⅷ"), (4, "word " * 50_000), (4, "word")]
 
 
 def accuracy(scored, truth, told, label):

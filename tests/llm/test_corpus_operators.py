@@ -136,7 +136,52 @@ def test_benchmark_items_are_found_inside_documents_only_where_they_are(make, sp
     for per_index in (1, 100):
         found = bench.find_benchmark_items(make(rows), items, items_per_index=per_index).collect()
         assert [(r["doc_id"], r["item_id"]) for r in found] == [(100, 1)]
-    assert bench.remove_benchmark_items(make(rows), items).count() == len(rows) - 1
+    holding = [(None, f"So: {question}"), (100, "another row of that key"), (None, None)]
+    kept = bench.remove_benchmark_items(make(rows + holding), items)
+    assert kept.count() == len(rows) + 1 and kept.where("doc_id = 100").count() == 1
+
+
+def found_by_trying_every_passage(rows, items):
+    """Each item in each passage of twice the power of two above its length, without an index."""
+    known, out = bench.statistics_of(t for _, t in items), set()
+    for item in items:
+        size = len(bench.words_of(item[1]))
+        step = 1 << (size - 1).bit_length()
+        alone = bench.BenchmarkIndex([item], 0.5, known)
+        for key, text in rows:
+            words = bench.words_of(text)
+            for start in range(0, len(words), step):
+                passage = bench.Passage(words[start : start + 2 * step])
+                terms = set(bench.terms_of(passage.words))
+                weight = sum(p.weights[0] for t, p in alone.postings.items() if t in terms)
+                if weight >= 0.5 - 1e-9 and alone.contains(0, passage, 0.8):
+                    out.add((key, item[0]))
+    return out
+
+
+def test_whether_an_item_is_found_does_not_depend_on_the_others(make, spark):
+    draw = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(3000)]
+
+    def said(n):
+        return " ".join(draw.choices(vocabulary, k=n))
+
+    items = [(i, f"{said(draw.randint(6, 40))}? {said(draw.randint(1, 12))}.") for i in range(30)]
+    rows = []
+    for i in range(90):  # whole items, items with a changed word, and items torn apart
+        words = draw.choice(items)[1].split()
+        if i % 3 == 1:
+            words[draw.randrange(len(words))] = "changed"
+        if i % 3 == 2:
+            words[len(words) // 2 : len(words) // 2] = said(draw.choice([3, 60])).split()
+        rows.append((i, f"{said(draw.randint(0, 80))} {' '.join(words)} {said(30)}"))
+    want = found_by_trying_every_passage(rows, items)
+    assert 30 <= len({key for key, _ in want}) < 90
+    long = (99, said(700))
+    for benchmark, per_index in ((items, 100), (items, 7), ([*items, long], 100)):
+        table = spark.createDataFrame(benchmark, "item_id int, text string")
+        found = bench.find_benchmark_items(make(rows), table, items_per_index=per_index).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == want
 
 
 def test_short_benchmark_items_questions_and_answers_are_found(make, spark):
@@ -156,7 +201,7 @@ def test_short_benchmark_items_questions_and_answers_are_found(make, spark):
 def test_search_finds_the_best_of_all(spark):
     draw = np.random.default_rng(0)
     vectors = [(int(i), [float(x) for x in v]) for i, v in enumerate(np.round(draw.normal(size=(400, 20)), 1))]
-    vectors += [(500, None), (501, [float("nan")] * 20), (502, [1.0]), (503, vectors[3][1])]
+    vectors += [(500, None), (501, [float("nan")] * 20), (502, [1.0]), (503, vectors[3][1]), (550, []), (551, [])]
     table = spark.createDataFrame(vectors, "vec_id long, e array<float>").withColumn("v", quantize(F.col("e")))
     got = {tuple(r) for r in search(table, table.where("vec_id % 50 = 0"), "vec_id", "v", 5).collect()}
     whole = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in vectors if v and len(v) == 20 and v[0] == v[0]}
@@ -164,7 +209,7 @@ def test_search_finds_the_best_of_all(spark):
     for q in range(0, 400, 50):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
-    assert got == want
+    assert got == want | {(550, 1, 551, 0)}
 
 
 def test_shards_have_gapless_slots_and_grow_into_the_new_one(make):
@@ -212,5 +257,6 @@ def test_preferences_share_the_prompt_and_mask_other_turns(spark):
     assert one["prompt"] == "<|user|>\nHi\n<|assistant|>\nHello\n<|user|>\nWhy?\n"
     assert one["chosen"] == [("<|assistant|>\nBecause.\n", True)] and one["rejected"] == [("<|assistant|>\n\n", True)]
     assert (two["prompt"], two["chosen"], two["rejected"]) == ("", [("<|unknown|>\nAlone\n", False)], [])
-    pieces = format_preferences(turns.where("pair_id = 1"), piece_turns=2).orderBy("piece").collect()
-    assert "".join(p["prompt"] for p in pieces) == one["prompt"]
+    long = spark.range(6000).selectExpr("1 pair_id", "if(id % 2 = 0, 'chosen', 'rejected') side", "1999 + id div 2 turn", "'user' role", "'x' text")
+    (whole,) = format_preferences(long).collect()
+    assert whole["prompt"] == "<|user|>\nx\n" * 3000
