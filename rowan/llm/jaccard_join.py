@@ -239,6 +239,16 @@ def join_similar(
 
 
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest key stays."""
-    alone = join_similar(documents, key, text, n, percent).where(F.col(key) == F.col("component_id"))
-    return documents.join(alone.select(key).distinct(), key, "left_semi").select(documents.columns)
+    """The documents without near copies: of each group the one with the smallest key stays.
+
+    Rows that share a key are one document, of which one row stays. Rows with a null key are
+    compared like all others, and are one document if they have the same text.
+    """
+    own = F.col(f"`{key}`")
+    # A key that is missing is made from the text; below all others, as it were, so it may stay in their place.
+    made = (F.xxhash64(text).bitwiseOR(F.lit(-(2**63)))).cast(documents.schema[key].dataType)
+    names = [F.col(f"`{c}`") for c in documents.columns]
+    keyed = documents.select(F.coalesce(own, made).alias("document"), F.struct(*names).alias("row"))
+    alone = join_similar(keyed.select("document", f"row.`{text}`"), "document", text, n, percent).where("document = component_id")
+    kept = keyed.join(alone.select("document").distinct(), "document", "left_semi").dropDuplicates(["document"])
+    return kept.select("row.*")

@@ -174,27 +174,32 @@ def has_letter(text: str = "text") -> Column:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every document.
+    """Add ``lang_pred``, ``score`` and ``bits_per_byte`` to every document.
 
     ``score`` is the language's probability (0 to 1) given the whole text, if all languages
     were equally likely before. Null texts and texts without a letter are ``und`` with
     score 0, and so is everything if the model has learned no language. Ties go to the
-    first language by name. Input columns named like the new ones are replaced.
+    first language by name. ``bits_per_byte`` is how long a byte of the text is in that
+    language's code, on average, and null for ``und``: beyond 8, the language tells nothing of
+    the text, which then is in no learned language. Input columns named like the new ones are
+    replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         found = []
         for t in texts:
             if not known.languages or not holds_letter(t):
-                found.append((UNKNOWN, 0.0))
+                found.append((UNKNOWN, 0.0, None))
                 continue
             bits = code_lengths(known, t)
             best = int(bits.argmin())
-            found.append((known.languages[best], float(1 / np.exp2(bits[best] - bits).sum())))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+            sure = float(1 / np.exp2(bits[best] - bits).sum())
+            found.append((known.languages[best], sure, bits[best] / len(t.encode("utf-8", "surrogatepass"))))
+        return pd.DataFrame(found, columns=added)
 
-    names = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")]
-    return documents.withColumn("_language", identify(text)).select(*names, "_language.lang_pred", "_language.score")
+    added = ["lang_pred", "score", "bits_per_byte"]
+    names = [F.col(f"`{c}`") for c in documents.columns if c not in added]
+    return documents.select(*names, F.inline(F.array(identify(text))))

@@ -56,6 +56,11 @@ def test_similar_documents_are_grouped_as_by_comparing_all(make):
 def test_near_copies_of_odd_and_empty_tables(make):
     assert join_similar(make(ODD)).count() == len(ODD)
     assert keep_one_of_each(make([])).count() == 0
+    own = [f"{w} one two three four five six seven eight" for w in ("red", "blue", "green")]
+    rows = [(1, own[0]), (1, own[0]), (2, f"{own[0]} "), (None, own[1]), (None, own[1]), (3, None), (4, None), (None, own[2] * 2)]
+    kept = keep_one_of_each(make(rows))
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect()) == sorted(
+        [(1, own[0]), (0, own[1]), (3, ""), (4, ""), (0, own[2] * 2)])
 
 
 def test_suffix_array_and_common_prefixes():
