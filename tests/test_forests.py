@@ -168,3 +168,32 @@ def test_scoring_adds_no_shuffle_or_join(spark, small_dir):
 
     assert plan(scored).count("Exchange") == plan(profiles).count("Exchange")
     assert "Join" not in plan(scored)
+
+
+def test_item_ten_scores_agree_with_those_of_all_items(spark, small_dir):
+    soft = {r["user_id"]: r for r in jobs.score_forest(spark, small_dir).collect()}
+    majority = {r["user_id"]: r for r in jobs.score_forest_majority(spark, small_dir).collect()}
+    every = {r["user_id"]: r for r in jobs.score_all_items(spark, small_dir).where("item_id = 10").collect()}
+    assert soft and soft.keys() == majority.keys() == every.keys()
+    for user, r in soft.items():
+        assert (r["class_index"], r["score"]) == (every[user]["class_index"], every[user]["score"])
+        assert 0.2 <= r["probability"] <= 1 and 1 <= majority[user]["votes"] <= 20
+
+
+def test_errors_and_preview_follow_from_the_examples(spark, small_dir):
+    errors = {r["item_id"]: r for r in jobs.test_error(spark, small_dir).collect()}
+    counts = {r["item_id"]: r["count"] for r in jobs.feature_jobs.item_training_sets(spark, small_dir)
+              .where("item_id <= 10").groupBy("item_id").count().collect()}
+    assert {i: r["rows"] for i, r in errors.items()} == counts
+    assert all(r["accuracy"] == r["correct"] / r["rows"] and r["error"] == 1 - r["accuracy"] for r in errors.values())
+    everything = sorted(jobs.prediction_preview(spark, small_dir, n=10**6).collect(), key=lambda r: r["user_id"])
+    assert len(everything) == counts[10]
+    assert sum(r["prediction"] == r["label"] for r in everything) == errors[10]["correct"]
+    assert sorted(jobs.prediction_preview(spark, small_dir).collect(), key=lambda r: r["user_id"]) == everything[:5]
+
+
+def test_every_viewer_gets_the_best_item(spark, small_dir):
+    recommended = jobs.recommend_users(spark, small_dir)
+    profiles = jobs.feature_jobs.user_profiles(spark, small_dir)
+    assert {r[0] for r in recommended.select("user_id").collect()} == {r[0] for r in profiles.select("user_id").collect()}
+    assert recommended.where("item_id not between 1 and 10 or score not between 1 and 5").count() == 0
