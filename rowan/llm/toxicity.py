@@ -15,17 +15,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowan.llm.learning import sample_classes, sigmoid
+from rowan.llm.learning import hash_point, sample_classes, sigmoid
 from rowan.session import materialize, run_folder
 
 LENGTHS = (4, 5, 6)
 HASH_BITS = 20
 CHUNK = 1 << 20
+BIAS_SCALE = 0.3
 
 
 @dataclass
 class ToxicityModel:
-    """``weights`` has the weight of each hashed n-gram, most of them 0."""
+    """``weights`` has the weight of each hashed n-gram; those never seen have 0."""
 
     weights: np.ndarray
     bias: float
@@ -71,66 +72,65 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     per_class: int = 4000,
-    max_features: int = 4000,
+    passes: int = 10,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit the classifier on about ``per_class`` labelled documents of each class.
 
-    ``labels`` holds ``key`` and ``label`` (1 toxic, 0 clean; null teaches nothing). Of the
-    n-grams, the ``max_features`` that set the classes apart best are used.
+    ``labels`` holds ``key`` and ``label`` (1 toxic, 0 clean; null teaches nothing). All
+    n-grams of these documents count. The regression goes over the documents ``passes``
+    times, one by one, so a task holds the weights and a batch of documents.
     """
     rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     chosen = F.broadcast(sample_classes(rows, "key", "label", per_class, seed))
     sample = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key")
-    sample = materialize(sample, run_folder(documents.sparkSession, "toxicity-sample"))
+    folder = run_folder(documents.sparkSession, "toxicity-sample")
+    # In random order, or the last documents of a sorted table would outweigh the others.
+    sample = materialize(sample.orderBy(hash_point(F.col("key"), seed + 1)), f"{folder}/texts")
     n_toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    if not n_toxic or n_toxic == n:
+        return ToxicityModel(np.zeros(1 << HASH_BITS), float(np.log((n_toxic + 1) / (n - n_toxic + 1))))
     counts = (
         sample.mapInPandas(count_documents, "gram int, clean long, toxic long")
         .groupBy("gram")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where("clean + toxic >= 3")
         .toPandas()
     )
-    weights = np.zeros(1 << HASH_BITS, np.float32)
-    if not n_toxic or n_toxic == n or counts.empty:
-        return ToxicityModel(weights, float(np.log((n_toxic + 1) / (n - n_toxic + 1))))
-    in_toxic = (counts["toxic"].to_numpy() + 1) / (n_toxic + 2)
-    in_clean = (counts["clean"].to_numpy() + 1) / (n - n_toxic + 2)
-    ratio = np.log(in_toxic / in_clean)
-    strength = np.abs(ratio) * np.abs(in_toxic - in_clean)
-    best = np.argsort(-strength, kind="stable")[:max_features]
-    grams, ratio = counts["gram"].to_numpy()[best], ratio[best]
-
-    place = np.full(1 << HASH_BITS, -1, np.int32)
-    place[grams] = np.arange(len(grams))
-
-    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    scale = np.zeros((1 << HASH_BITS) + 1)
+    in_toxic, in_clean = (counts["toxic"] + 1) / (n_toxic + 2), (counts["clean"] + 1) / (n - n_toxic + 2)
+    scale[counts["gram"]] = np.log(in_toxic / in_clean)
+    scale[-1] = BIAS_SCALE
+
+    examples = materialize(sample.mapInPandas(hold_features, "label int, held binary"), f"{folder}/features")
+    weights = np.zeros_like(scale)
+    for _ in range(passes):
+        learned = examples.coalesce(1).mapInPandas(learn_from(weights, scale), "weights binary").first()
+        weights = np.frombuffer(learned["weights"])
+    worth = weights * scale
+    return ToxicityModel(worth[:-1], float(worth[-1]))
+
+
+def hold_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of each document, and one feature that all documents have."""
+    everything = np.ones(1 << HASH_BITS, bool)
+    for batch in batches:
+        held = [np.append(features_of(t, everything), 1 << HASH_BITS).astype(np.int32).tobytes() for t in batch["text"]]
+        yield pd.DataFrame({"label": batch["label"], "held": held})
+
+
+def learn_from(weights: np.ndarray, scale: np.ndarray, rate: float = 0.03):
+    """One pass of logistic regression by stochastic gradient descent, starting from ``weights``."""
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learned = weights.copy()
         for batch in batches:
-            held = [place[features_of(t, place >= 0)].tolist() for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "held": held})
-
-    examples = sample.mapInPandas(present, "label int, held array<int>").toPandas()
-    slopes, bias = fit_logistic(examples["held"].tolist(), examples["label"].to_numpy(float), ratio)
-    weights[grams] = slopes * ratio
-    return ToxicityModel(weights, bias)
-
-
-def fit_logistic(
-    held: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4
-) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam; example i holds the features ``held[i]``, each worth its scale."""
-    row = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    column = np.concatenate([np.asarray(h, np.int64) for h in held])
-    worth = scale[column]
-    theta = np.zeros(len(scale) + 1)
-    first, second = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, steps + 1):
-        margin = np.bincount(row, theta[column] * worth, len(held)) + theta[-1]
-        error = (sigmoid(margin) - labels) / len(held)
-        slope = np.append(np.bincount(column, error[row] * worth, len(scale)) + decay * theta[:-1], error.sum())
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        theta -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return theta[:-1], float(theta[-1])
+            for label, held in zip(batch["label"], batch["held"]):
+                at = np.frombuffer(held, np.int32)
+                worth = scale[at]
+                learned[at] -= rate * (sigmoid(learned[at] @ worth) - label) * worth
+        yield pd.DataFrame({"weights": [learned.tobytes()]})
+
+    return learn
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
