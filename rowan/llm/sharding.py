@@ -49,24 +49,26 @@ def shuffle_into_shards(
     total = records.agg(F.sum(size)).first()[0] or 0
     per_shard = max(1, math.ceil(total / n_shards / bucket_bytes))
     shard = shard_of(F.col(key), n_shards, seed)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), F.col(key)), F.lit(per_shard))
+    within = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), F.col(key)), F.lit(per_shard))
+    bucket = (shard * per_shard + within).cast("int")
 
     def in_order(column: str) -> Column:
         return F.col(f"record.`{column}`")
 
+    # Each bucket is a partition of its own, so a task holds one.
     dealt = (
-        records.select(shard.alias("shard"), bucket.alias("bucket"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("record"))
-        .repartition(n_shards * per_shard, "shard", "bucket")
-        .sortWithinPartitions("shard", "bucket", F.xxhash64(in_order(key)))
+        records.select(bucket.alias("bucket"), F.struct(*[F.col(f"`{c}`") for c in names]).alias("record"))
+        .repartitionById(n_shards * per_shard, "bucket")
+        .sortWithinPartitions("bucket", F.xxhash64(in_order(key)))
     )
-    shuffled = dealt.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
-    counts = records.groupBy(shard.alias("shard"), bucket.alias("bucket")).count()
+    shuffled = dealt.groupBy("bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
+    counts = records.groupBy(bucket.alias("bucket")).count().withColumn("shard", F.floor(F.col("bucket") / per_shard).cast("int"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     if n_shards * per_shard <= BROADCAST_BUCKETS:
         starts = F.broadcast(starts)
     return (
-        shuffled.join(starts, ["shard", "bucket"])
+        shuffled.join(starts, "bucket")
         .select("shard", "start", F.posexplode("records").alias("place", "record"))
         .select(*[in_order(c).alias(c) for c in names], "shard", (F.col("start") + F.col("place")).alias("slot"))
     )
