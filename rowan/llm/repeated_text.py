@@ -27,7 +27,6 @@ BLOCK = 1 << 20  # anchors that a task gathers before it passes them on
 SHARD_BYTES = 4 << 20
 CHAIN = 64
 NO_KEY = -(2**63)
-SHORT = np.uint64(16)  # hashes are passed on with 48 bits
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -58,9 +57,9 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def piece_names(data: bytes, starts: np.ndarray) -> np.ndarray:
-    """A hash of each piece: the text of all strings between two starts."""
+    """A hash of 63 bits of each piece: the text of all strings between two starts."""
     ends = starts[1:] - 1 + LENGTH
-    return np.array([xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())], np.uint64) >> SHORT
+    return np.array([xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())], np.uint64) >> np.uint64(1)
 
 
 def shorten(hashes: np.ndarray) -> bytes:
@@ -86,7 +85,7 @@ def gather_anchors(parts: int):
         return pd.DataFrame({
             "part": range(parts),
             "anchors": [shorten(a) for a in np.split(anchor[order], ends)],
-            "pieces": [shorten(a) for a in np.split(piece[order], ends)],
+            "pieces": [p.tobytes() for p in np.split(piece[order], ends)],
             "docs": [d.tobytes() for d in np.split(doc[order], ends)],
         })
 
@@ -108,17 +107,31 @@ def gather_anchors(parts: int):
     return gather
 
 
+def occurs_again(values: np.ndarray) -> np.ndarray:
+    """Which elements have an equal one elsewhere."""
+    order = np.argsort(values)
+    in_order = values[order]
+    same = in_order[1:] == in_order[:-1]
+    again = np.zeros(len(values), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    return again
+
+
 def compare_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Which pieces of a document a smaller one has (``known``), and which differ from others (``open``)."""
     rows = [r for b in batches for r in zip(b["anchors"], b["pieces"], b["docs"])]
     if not rows:
         return
-    anchor, piece = (lengthen(b"".join(r[i] for r in rows)) for i in (0, 1))
-    doc = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
+    anchor = lengthen(b"".join(r[0] for r in rows))
+    shared = occurs_again(anchor)  # few anchors do; only these need their pieces and documents
+    anchor = anchor[shared]
+    piece, doc = (np.frombuffer(b"".join(r[i] for r in rows), np.int64)[shared] for i in (1, 2))
+    del rows
     order = np.lexsort((doc, piece, anchor))
     anchor, piece, doc = anchor[order], piece[order], doc[order]
-    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new_piece = new_anchor | np.append(True, piece[1:] != piece[:-1])
+    new_anchor = np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)]
+    new_piece = new_anchor | np.append(True, piece[1:] != piece[:-1])[: len(piece)]
     group = np.cumsum(new_piece) - 1
     known = doc > doc[new_piece][group]
     several = np.bincount(np.cumsum(new_anchor) - 1, new_piece)[np.cumsum(new_anchor) - 1] > 1
