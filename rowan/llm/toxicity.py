@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -89,24 +90,22 @@ def fit_toxicity(
     sample = materialize(sample.orderBy(hash_point(F.col("key"), seed + 1)), f"{folder}/texts")
     n_toxic, n = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     if not n_toxic or n_toxic == n:
-        return ToxicityModel(np.zeros(1 << HASH_BITS), float(np.log((n_toxic + 1) / (n - n_toxic + 1))))
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), float(np.log((n_toxic + 1) / (n - n_toxic + 1))))
     counts = (
         sample.mapInPandas(count_documents, "gram int, clean long, toxic long")
         .groupBy("gram")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .toPandas()
     )
-    scale = np.zeros((1 << HASH_BITS) + 1)
+    scale = np.zeros((1 << HASH_BITS) + 1, np.float32)
     in_toxic, in_clean = (counts["toxic"] + 1) / (n_toxic + 2), (counts["clean"] + 1) / (n - n_toxic + 2)
     scale[counts["gram"]] = np.log(in_toxic / in_clean)
     scale[-1] = BIAS_SCALE
 
     examples = materialize(sample.mapInPandas(hold_features, "label int, held binary"), f"{folder}/features")
-    weights = np.zeros_like(scale)
-    for _ in range(passes):
-        learned = examples.coalesce(1).mapInPandas(learn_from(weights, scale), "weights binary").first()
-        weights = np.frombuffer(learned["weights"])
-    worth = weights * scale
+    # One task reads the examples once for each pass.
+    read = reduce(DataFrame.union, [examples] * passes).coalesce(1)
+    worth = np.frombuffer(read.mapInPandas(learn_with(scale), "worth binary").first()["worth"], np.float32)
     return ToxicityModel(worth[:-1], float(worth[-1]))
 
 
@@ -118,17 +117,17 @@ def hold_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"label": batch["label"], "held": held})
 
 
-def learn_from(weights: np.ndarray, scale: np.ndarray, rate: float = 0.03):
-    """One pass of logistic regression by stochastic gradient descent, starting from ``weights``."""
+def learn_with(scale: np.ndarray, rate: float = 0.03):
+    """Logistic regression by stochastic gradient descent over features worth ``scale``."""
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        learned = weights.copy()
+        weights = np.zeros(len(scale))
         for batch in batches:
             for label, held in zip(batch["label"], batch["held"]):
                 at = np.frombuffer(held, np.int32)
                 worth = scale[at]
-                learned[at] -= rate * (sigmoid(learned[at] @ worth) - label) * worth
-        yield pd.DataFrame({"weights": [learned.tobytes()]})
+                weights[at] -= rate * (sigmoid(weights[at] @ worth) - label) * worth
+        yield pd.DataFrame({"worth": [(weights * scale).astype(np.float32).tobytes()]})
 
     return learn
 
