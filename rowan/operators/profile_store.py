@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowan.functions.profiles import decode_profile, encode_profile, profile_is_valid
@@ -78,3 +78,34 @@ def refresh_profiles(stored: DataFrame, computed: DataFrame) -> DataFrame:
 def store_text(profiles: DataFrame) -> DataFrame:
     """``(user_id, profile)``: profiles in the store's text form."""
     return profiles.select("user_id", encode_profile(F.col("features")).alias("profile"))
+
+
+def profile_versions(profile_writes: DataFrame) -> DataFrame:
+    """Every profile a user has had: ``user_id, features, written_at, replaced_at``.
+
+    Of several valid writes at one time the greatest text counts. ``replaced_at`` is the time of
+    the user's next valid write, null for the current profile.
+    """
+    valid = profile_writes.where(profile_is_valid(F.col("profile")))
+    writes = valid.groupBy("user_id", "written_at").agg(F.max("profile").alias("profile"))
+    following = F.lead("written_at").over(Window.partitionBy("user_id").orderBy("written_at"))
+    return writes.select(
+        "user_id", decode_profile(F.col("profile")).alias("features"), "written_at", following.alias("replaced_at")
+    )
+
+
+def compare_profiles(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """For each slot, how many users have the same value in both profiles, and how many do not.
+
+    Only users with both profiles count, and an absent slot is 0.0. Returns ``slot, equal,
+    different, stored_only, computed_only``; users with 0.0 on both sides are in no count.
+    """
+    both = stored.select("user_id", F.col("features").alias("s")).join(
+        computed.select("user_id", F.col("features").alias("c")), "user_id"
+    )
+    slots = both.select("s", "c", F.explode(F.array_union(F.map_keys("s"), F.map_keys("c"))).alias("slot"))
+    values = slots.select(
+        "slot", *[F.coalesce(F.try_element_at(side, F.col("slot")), F.lit(0.0)).alias(side) for side in ("s", "c")]
+    ).where("s <> 0 or c <> 0")
+    counts = {"equal": "s = c", "different": "s <> c and s <> 0 and c <> 0", "stored_only": "c = 0", "computed_only": "s = 0"}
+    return values.groupBy("slot").agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in counts.items()])

@@ -286,21 +286,23 @@ class ForestKernel:
             out[:, j] = np.where(absent, 0.0, mapped)
         return out
 
+    def step(self, values: np.ndarray, idx: np.ndarray) -> np.ndarray:
+        """The child that each row takes from each of its nodes; a leaf stays where it is."""
+        pos = self.vpos[idx]
+        inner = pos >= 0
+        v = values[np.arange(len(values))[:, None], np.where(inner, pos, 0)] if values.shape[1] else np.zeros(idx.shape)
+        go_left = v <= self.thr[idx]
+        cat = inner & self.is_cat[idx]
+        if cat.any():
+            r, t = np.nonzero(cat)
+            node = idx[r, t]
+            go_left[r, t] = (self.cats[node] == v[r, t][:, None]).any(axis=1)
+        return np.where(inner, np.where(go_left, self.left[idx], self.right[idx]), idx)
+
     def leaves(self, values: np.ndarray) -> np.ndarray:
-        n = values.shape[0]
-        idx = np.broadcast_to(self.roots, (n, len(self.roots))).copy()
-        rows = np.arange(n)[:, None]
+        idx = np.broadcast_to(self.roots, (len(values), len(self.roots)))
         for _ in range(self.prog.depth):
-            pos = self.vpos[idx]
-            inner = pos >= 0
-            v = values[rows, np.where(inner, pos, 0)] if values.shape[1] else np.zeros(idx.shape)
-            go_left = v <= self.thr[idx]
-            cat = inner & self.is_cat[idx]
-            if cat.any():
-                r, t = np.nonzero(cat)
-                node = idx[r, t]
-                go_left[r, t] = (self.cats[node] == v[r, t][:, None]).any(axis=1)
-            idx = np.where(inner, np.where(go_left, self.left[idx], self.right[idx]), idx)
+            idx = self.step(values, idx)
         return idx
 
     def predict(self, stored: np.ndarray) -> dict[str, np.ndarray]:
