@@ -200,6 +200,14 @@ def recommendation_changes(
     return replace_recommendations(store, ranking.top1(_viewer_scores(tables_before(spark, folder, second))))
 
 
+def new_ratings(spark: SparkSession, folder: str, cutoff: datetime, items: Sequence[int]) -> tuple[Tables, DataFrame]:
+    """The tables before ``cutoff``, and how viewers rated items later that they had not rated by then."""
+    past, future = tables_before(spark, folder, cutoff), Tables(spark, folder)
+    future.ratings = future.ratings.where(F.col("rated_at") >= F.lit(cutoff))
+    later, earlier = (ts.select_targets(feature_jobs.clean_ratings(t), items) for t in (future, past))
+    return past, later.join(earlier, ["user_id", "item_id"], "left_anti").select("user_id", "item_id", "rating")
+
+
 def backtest_recommendations(
     spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 1, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
@@ -208,10 +216,7 @@ def backtest_recommendations(
     Only titles that a viewer had not rated before count. Returns ``rank, ratings,
     mean_rating, mean_score``.
     """
-    past, future = tables_before(spark, folder, cutoff), Tables(spark, folder)
-    future.ratings = future.ratings.where(F.col("rated_at") >= F.lit(cutoff))
-    rated = [feature_jobs.clean_ratings(t).where(F.col("item_id").isin(list(RANKED_ITEMS))) for t in (future, past)]
-    outcomes = rated[0].join(rated[1], ["user_id", "item_id"], "left_anti").select("user_id", "item_id", "rating")
+    past, outcomes = new_ratings(spark, folder, cutoff, RANKED_ITEMS)
     return ranking.rank_items(_viewer_scores(past)).join(outcomes, ["user_id", "item_id"]).groupBy("rank").agg(
         F.count("*").alias("ratings"), F.avg("rating").alias("mean_rating"), F.avg("score").alias("mean_score")
     )
