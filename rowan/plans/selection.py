@@ -23,6 +23,8 @@ from rowan.plans import features as feature_jobs
 from rowan.plans import training
 from rowan.plans.recommend import load_item_forests, model_id, new_ratings
 from rowan.session import ensure_checkpoint_dir, materialize, run_folder
+from rowan.sources import libsvm as libsvm_io
+from rowan.sources.store import VersionedStore
 
 FOLDS = 3
 DEAL_SEED = 2024
@@ -116,12 +118,19 @@ def promote_forests(
     split = training.lay_out_by_item(ml.with_vectors(examples, DEFAULT_LAYOUT.width), f"{run}/examples")
     params = ml.ForestParams()
     fits = training.fit_items(split, list(rows), params) if rows else {}
+    # Readers see a version only once it is marked complete, which those of worse forests never are.
+    label = libsvm_io.new_version_label()
+    stores = {i: VersionedStore(spark, f"{root or run}/{model_id(i)}") for i in fits}
     if fits:
-        training.publish_fits(spark, fits, params, f"{run}/candidates")
+        nodes = materialize(training.export_fits(spark, fits, params), f"{run}/nodes")
+        with ThreadPoolExecutor(max_workers=training.fit_threads(spark, len(fits))) as pool:
+            list(pool.map(lambda i: training.write_model(
+                spark, stores[i].version_path(label), fits[i], nodes.where(F.col("model_id") == model_id(i))), fits))
+    written = training.read_models(spark, [s.version_path(label) for s in stores.values()]) if fits else {}
     old = right_by_item(tests, load_item_forests(past, list(rows)))
-    new = right_by_item(tests, training.read_published(spark, f"{run}/candidates", fits))
-    better = {i: fits[i] for i in new if i not in old or new[i] > old[i]}
-    if better:
-        training.publish_fits(spark, better, params, root or f"{run}/forests")
+    new = right_by_item(tests, {i: written[model_id(i)] for i in fits})
+    better = {i for i in new if i not in old or new[i] > old[i]}
+    for i in better:
+        stores[i].mark_complete(label)
     return spark.createDataFrame([(model_id(i), rows[i], old.get(i), new.get(i), i in better) for i in sorted(rows)],
                                  "model_id string, rows long, old_correct long, new_correct long, promoted boolean")
