@@ -27,7 +27,8 @@ from rowan.streaming.jobs import (
 )
 
 PROFILE_SCHEMA = "user_id bigint, features map<int,double>, batch bigint"
-RATED_SCHEMA = "user_id bigint, items array<bigint>, newest array<bigint>"
+RATED_SCHEMA = "user_id bigint, item_id bigint, packed bigint"
+VIEWER_GROUPS = 32_768  # what a stream keeps is found by group, so a stream's number must not change
 BEFORE_RATINGS = -1  # the batch number of the profiles that hold demographics alone
 FOLD_AFTER = 50  # versions of the profile store that readers put up with
 
@@ -44,29 +45,33 @@ def newest_profiles(store: VersionedStore) -> DataFrame:
 
 
 def keep_newest(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a viewer's ratings to those kept of them; returns all of them if any has changed.
+    """Add ratings to those kept of a group of viewers; returns all ratings of each viewer for whom any has changed.
 
-    ``newest`` holds one packed rating for each title. No more than the catalog's titles are
-    ever kept of a viewer, however often they rate.
+    One packed rating is kept for each viewer and title, so no more than the catalog's titles
+    of a viewer, however often they rate.
     """
-    items, newest = (np.array(kept, np.int64) for kept in (state.get if state.exists else ([], [])))
-    rated = [(frame["item_id"].to_numpy(np.int64), frame["packed"].to_numpy(np.int64)) for frame in frames]
-    all_items = np.concatenate([items, *(r[0] for r in rated)])
-    all_packed = np.concatenate([newest, *(r[1] for r in rated)])
-    order = np.lexsort((all_packed, all_items))
-    all_items, all_packed = all_items[order], all_packed[order]
-    last = np.append(all_items[1:] != all_items[:-1], True)
-    kept_items, kept = all_items[last], all_packed[last]
-    if not (np.array_equal(kept_items, items) and np.array_equal(kept, newest)):
-        state.update((kept_items.tolist(), kept.tolist()))
-        yield pd.DataFrame({"user_id": [key[0]], "items": [kept_items], "newest": [kept]})
+    columns = ["user_id", "item_id", "packed"]
+    new = [frame[columns].to_numpy(np.int64) for frame in frames]
+    kept = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 3)
+    rows = np.concatenate([*new, kept])  # the kept ones last, so that they win over their copies
+    order = np.lexsort(rows.T[::-1])
+    rows, is_new = rows[order], order < len(rows) - len(kept)
+    last = np.append((rows[1:, :2] != rows[:-1, :2]).any(axis=1), True)
+    rows, is_new = rows[last], is_new[last]
+    if is_new.any():
+        state.update((rows.astype("<i8").tobytes(),))
+        yield pd.DataFrame(rows[np.isin(rows[:, 0], rows[is_new, 0])], columns=columns)
 
 
 def ratings_by_viewer(ratings: DataFrame) -> DataFrame:
-    """For each viewer of whom a batch of the stream brings something new, all newest ratings so far."""
-    packed = ratings.select("user_id", "item_id", quality.packed_rating().alias("packed"))
-    return packed.groupBy("user_id").applyInPandasWithState(
-        keep_newest, RATED_SCHEMA, "items array<bigint>, newest array<bigint>", "update", GroupStateTimeout.NoTimeout)
+    """For each viewer of whom a batch of the stream brings something new, all newest ratings so far.
+
+    Viewers are handled in groups, because a call for each of them takes far longer than its work.
+    """
+    group = F.pmod(F.xxhash64("user_id"), F.lit(VIEWER_GROUPS)).alias("viewers")
+    packed = ratings.select(group, "user_id", "item_id", quality.packed_rating().alias("packed"))
+    return packed.groupBy("viewers").applyInPandasWithState(
+        keep_newest, RATED_SCHEMA, "ratings binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def maintain_viewer_profiles(
@@ -103,10 +108,9 @@ def maintain_viewer_profiles(
         batch.write.parquet(path)
         if batch_versions(profiles, batch_id):
             return
-        touched = spark.read.schema(RATED_SCHEMA).parquet(path)
-        each = touched.select("user_id", F.inline(F.arrays_zip("items", "newest")))
-        rated = each.select("user_id", F.col("items").alias("item_id"), quality.unpacked_rating(F.col("newest")).alias("rating"))
-        store_profiles(status.join(touched.select("user_id"), "user_id", "left_semi"), rated, batch_id)
+        newest = spark.read.schema(RATED_SCHEMA).parquet(path)
+        rated = newest.select("user_id", "item_id", quality.unpacked_rating(F.col("packed")).alias("rating"))
+        store_profiles(status.join(newest.select("user_id"), "user_id", "left_semi"), rated, batch_id)
         versions = current_versions(profiles)
         if len(versions) > FOLD_AFTER:
             profiles.write(newest_profiles(profiles), folded_label(versions[-1]))

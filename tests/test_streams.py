@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -109,6 +110,26 @@ def test_viewer_profile_stream_equals_batch(spark, scale):
     assert _profiles(streamed) == _profiles(features.user_profiles(spark, folder))
 
 
+class Kept:
+    """What a stream keeps of a group of viewers."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_keeps_the_newest_ratings_of_many_viewers():
+    def newest(*rated):
+        frame = pd.DataFrame(rated, columns=["user_id", "item_id", "packed"])
+        return [tuple(r) for found in viewer_profiles.keep_newest((0,), iter([frame]), kept) for r in found.to_numpy().tolist()]
+
+    kept = Kept()
+    assert newest((1, 5, 80), (2, 5, 90), (1, 5, 70), (1, 6, 10)) == [(1, 5, 80), (1, 6, 10), (2, 5, 90)]
+    assert newest((2, 5, 90), (1, 5, 79)) == []
+    assert newest((1, 6, 11), (2, 5, 90)) == [(1, 5, 80), (1, 6, 11)]
+
+
 def test_viewer_profile_stream_over_late_files_copies_and_a_restart(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     path, root = str(tmp_path / "ratings"), str(tmp_path / "root")
