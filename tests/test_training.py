@@ -137,6 +137,15 @@ def test_rebuilt_training_sets_replace_the_earlier_ones(spark, small_dir, tmp_pa
     assert libsvm.read_item_folders(spark, store.version_path(store.latest())).count() == built.count()
 
 
+def test_written_training_sets_take_less_room_than_their_text(spark, small_dir, tmp_path):
+    built = training.build_training_sets(spark, small_dir, str(tmp_path))
+    text = built.agg(F.sum(F.length("line") + 1)).first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text / 2
+    store = VersionedStore(spark, f"{tmp_path}/libsvm")
+    read = libsvm.read_item_folders(spark, store.version_path(store.latest()))
+    assert rows(read) == rows(built.select("item_id", "line"))
+
+
 def test_embeddings_with_null_values_have_no_cluster(spark, tmp_path):
     points = [(i, [float(i % 4) * 10, float(i)], i % 4) for i in range(40)]
     odd = [(100, None, 0), (101, [None, 1.0], 1), (102, [2.0, None], None), (103, [], 1)]
