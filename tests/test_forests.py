@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from rowan.operators import forests as fr
-from rowan.operators import ranking
+from rowan.operators import ranking, scoring
 from rowan.operators.scoring import collect_forests, expand_single, normalized_stats, score_forests
 from rowan.plans import recommend as jobs
 
@@ -156,6 +156,20 @@ def test_grouped_scoring_equals_single_pass(spark, small_dir):
     assert preds(grouped) == preds(single)
 
 
+def test_a_batch_is_scored_in_pieces_of_bounded_size(spark, literal, monkeypatch):
+    _r, _n, model = literal
+    whole = sorted(map(str, score_forests(_profiles(spark), [model]).collect()))
+    leaves = scoring.ForestKernel.leaves
+
+    def checked(self, values):
+        assert len(values) * len(self.roots) <= 6
+        return leaves(self, values)
+
+    monkeypatch.setattr(scoring, "MAX_WALKS", 6)
+    monkeypatch.setattr(scoring.ForestKernel, "leaves", checked)
+    assert sorted(map(str, score_forests(_profiles(spark).coalesce(1), [model]).collect())) == whole
+
+
 def test_scoring_adds_no_shuffle_or_join(spark, small_dir):
     from rowan.sources.tables import Tables
 
