@@ -159,3 +159,12 @@ def test_split_side_of_one_item_tells_nothing_about_the_next(spark):
     first, both = sides.agg(F.sum(F.col("s4").cast("int")), F.sum((F.col("s4") & F.col("s5")).cast("int"))).first()
     assert abs(first / 20_000 - 0.2) < 0.01
     assert abs(both / first - 0.2) < 0.03
+
+
+def test_affinities_round_like_printed_ratios(spark):
+    sums = spark.range(1, 81).select(F.col("id").alias("n"), F.explode(F.sequence(F.lit(0), 5 * F.col("id"))).alias("total"))
+    rounded = feat.affinity(F.array("total"), F.col("n"), 0)
+    printed = quantize(F.col("total").cast("double") / F.col("n"))
+    assert sums.where(~rounded.eqNullSafe(printed)).count() == 0
+    plan = sums.select(rounded)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan and plan.index("CASE WHEN") < plan.index("format_number")  # printed only where a case needs it
