@@ -146,6 +146,14 @@ def test_written_training_sets_take_less_room_than_their_text(spark, small_dir,
     assert rows(read) == rows(built.select("item_id", "line"))
 
 
+def test_examples_need_only_the_profiles_of_raters(spark, small_dir):
+    every = training.feature_jobs.user_profiles(spark, small_dir)
+    rated = F.exists(F.map_keys("features"), lambda slot: slot.isin([i - 1 for i in ITEMS]))
+    want = {r["user_id"]: r["features"] for r in every.where(rated).collect()}
+    got = training.feature_jobs.rater_profiles(spark, small_dir, ITEMS).collect()
+    assert 0 < len(got) < every.count() and {r["user_id"]: r["features"] for r in got} == want
+
+
 def test_embeddings_with_null_values_have_no_cluster(spark, tmp_path):
     points = [(i, [float(i % 4) * 10, float(i)], i % 4) for i in range(40)]
     odd = [(100, None, 0), (101, [None, 1.0], 1), (102, [2.0, None], None), (103, [], 1)]
