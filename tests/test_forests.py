@@ -211,3 +211,23 @@ def test_every_viewer_gets_the_best_item(spark, small_dir):
     profiles = jobs.feature_jobs.user_profiles(spark, small_dir)
     assert {r[0] for r in recommended.select("user_id").collect()} == {r[0] for r in profiles.select("user_id").collect()}
     assert recommended.where("item_id not between 1 and 10 or score not between 1 and 5").count() == 0
+
+
+def _slot_forest(slots: int) -> scoring.ForestModel:
+    """One tree for each slot, which predicts 1 where the profile has more than 2 there, else 0."""
+    def tree(slot):
+        return {".": scoring.Node("numeric", slot, 2.0), ".l": scoring.Node("leaf", prediction=0.0),
+                ".r": scoring.Node("leaf", prediction=1.0)}
+    return scoring.ForestModel("wide", [tree(s) for s in range(slots)], regression=True)
+
+
+def test_scoring_plan_does_not_grow_with_the_tested_slots(spark):
+    rows = [(0, {3: 5.0, 250: 4.0, 900: 5.0}), (1, {}), (2, None), (3, {299: 3.0, 7: 2.0})]
+    profiles = spark.createDataFrame(rows, "user_id bigint, features map<int,double>")
+
+    def plan(slots: int) -> str:
+        return score_forests(profiles, [_slot_forest(slots)])._jdf.queryExecution().optimizedPlan().toString()
+
+    assert abs(len(plan(300)) - len(plan(3))) < 100
+    scored = expand_single(score_forests(profiles, [_slot_forest(300)])).collect()
+    assert {r["user_id"]: r["prediction"] for r in scored} == pytest.approx({0: 2 / 300, 1: 0.0, 2: 0.0, 3: 1 / 300})
