@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 LENGTH = 50
 RUN = 16  # bytes that are hashed for an anchor
 BLOCK = 1 << 20  # anchors that a task gathers before it passes them on
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 CHAIN = 64
 NO_KEY = -(2**63)
 
@@ -154,7 +154,8 @@ def cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             known = np.isin(names, told).astype(np.int8)
             turns = np.diff(known, prepend=0, append=0)
             for first, last in zip(np.flatnonzero(turns > 0), np.flatnonzero(turns < 0)):
-                rows.append((anchor[first], doc, starts[first], starts[last] - 1 + LENGTH, None))
+                # These are done with. Dealt out by document, those of many copies don't end up in one task.
+                rows.append((doc, doc, starts[first], starts[last] - 1 + LENGTH, None))
         yield pd.DataFrame(rows, columns=["anchor", "doc", "start", "end", "piece"])
 
 
@@ -169,19 +170,20 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     keys = np.ndarray(size, ">u8", padded, 0, (1,)).astype(np.uint64)
     # Zero bytes look like the padding at the end; there the shorter suffix comes first.
     tail = np.minimum(size - np.arange(size), known)
-    order = np.lexsort((tail, keys)) if not data.all() else np.argsort(keys, kind="stable")
+    order = np.lexsort((tail, keys)) if not data.all() else np.argsort(keys)
     rank = np.zeros(size + 1, np.int64)  # one more for the empty suffix, the smallest
-    changed = np.append(True, (keys[order[1:]] != keys[order[:-1]]) | (tail[order[1:]] != tail[order[:-1]]))
-    place = np.arange(size)
-    rank[order] = np.maximum.accumulate(np.where(changed, place, 0)) + 1
+    keys, tail = keys[order], tail[order]
+    changed = np.append(True, (keys[1:] != keys[:-1]) | (tail[1:] != tail[:-1]))
+    del keys, tail
+    rank[order] = np.maximum.accumulate(np.where(changed, np.arange(size), 0)) + 1
     slots = np.flatnonzero(~(changed & np.append(changed[1:], True)))
     while len(slots):
         suffixes = order[slots]
-        group, follows = rank[suffixes], rank[np.minimum(suffixes + known, size)]
-        by = np.lexsort((follows, group))
-        suffixes, group, follows = suffixes[by], group[by], follows[by]
+        both = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + known, size)]  # one number sorts faster than two
+        by = np.argsort(both)
+        suffixes, both = suffixes[by], both[by]
         order[slots] = suffixes
-        changed = np.append(True, (group[1:] != group[:-1]) | (follows[1:] != follows[:-1]))
+        changed = np.append(True, both[1:] != both[:-1])
         rank[suffixes] = np.maximum.accumulate(np.where(changed, slots, 0)) + 1
         slots = slots[~(changed & np.append(changed[1:], True))]
         known *= 2
@@ -263,22 +265,22 @@ class Repeats:
 
         for name in {self.anchor, going_on} - {None}:
             own = np.flatnonzero(inside & (anchor[piece] == name))
-            ended = np.append(data, np.ones(LENGTH + 1, np.uint8))
             strings = np.ones((len(own), LENGTH + 1), np.uint8)  # a last byte of 1: zeros before it count
-            strings[:, :LENGTH] = ended[own[:, None] + np.arange(LENGTH)]
+            strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[own]
             strings = strings.view(f"S{LENGTH + 1}").ravel()
-            if name == self.anchor and len(self.strings):
-                place = np.minimum(np.searchsorted(self.strings, strings), len(self.strings) - 1)
-                there = self.strings[place] == strings
+            if name == self.anchor:
+                place = np.searchsorted(self.strings, strings)
+                there = place < len(self.strings)
+                there[there] = self.strings[place[there]] == strings[there]
                 earliest[own[there]] = np.minimum(earliest[own[there]], self.docs[place[there]])
             if name == going_on:
                 new, index = np.unique(strings, return_index=True)
                 docs = earliest[own[index]]
                 if name == self.anchor:
-                    absent = ~np.isin(new, self.strings)
-                    new, docs = np.concatenate([self.strings, new[absent]]), np.concatenate([self.docs, docs[absent]])
-                by = np.argsort(new, kind="stable")
-                upcoming = new[by], docs[by]
+                    absent = ~there[index]
+                    place = place[index[absent]]
+                    new, docs = np.insert(self.strings, place, new[absent]), np.insert(self.docs, place, docs[absent])
+                upcoming = new, docs
         self.anchor, (self.strings, self.docs) = going_on, upcoming if going_on is not None else (self.strings[:0], self.docs[:0])
 
         repeated = np.flatnonzero(inside & (earliest < doc[piece]))
@@ -294,14 +296,14 @@ def find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = batch["piece"].isna()
         yield batch.loc[known, ["doc", "start", "end"]]
         batch = batch[~known]
-        for start in range(0, len(batch), 4096):
-            part = batch.iloc[start : start + 4096]
+        size = batch["piece"].map(len).astype("int64")
+        for _, part in batch.groupby(size.cumsum() // (SHARD_BYTES // 4)):
             if held >= SHARD_BYTES:
                 continues = waiting[-1]["anchor"].iloc[-1] == part["anchor"].iloc[0]
                 yield repeats.find(pd.concat(waiting, ignore_index=True), continues)
                 waiting, held = [], 0
             waiting.append(part)
-            held += int(part["piece"].map(len).sum())
+            held += int(size[part.index].sum())
     if waiting:
         yield repeats.find(pd.concat(waiting, ignore_index=True), False)
 

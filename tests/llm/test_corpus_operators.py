@@ -118,6 +118,36 @@ def test_shards_of_one_anchor_are_merged():
     assert covered([table]) == covered([table[:10], table[10:35], table[35:]])
 
 
+def test_ranges_of_copies_are_dealt_out_by_document():
+    import pandas as pd
+
+    text = "the same sixty or more bytes of text stand in every one of these documents"
+    data = text.encode()
+    told = repeats.piece_names(data, repeats.anchors(data)[1]).astype("int64")
+    copies = pd.DataFrame({"doc": range(20), "text": text, "told": [told] * 20})
+    rows = pd.concat(repeats.cut_pieces(iter([copies])))
+    assert list(zip(rows["start"], rows["end"])) == [(0, len(data))] * 20
+    assert rows["anchor"].nunique() == 20
+
+
+def test_pieces_of_a_frequent_anchor_take_little_memory():
+    import tracemalloc
+
+    import pandas as pd
+
+    draw = random.Random(6)
+    base = bytes(draw.randrange(97, 123) for _ in range(4200))
+    pieces = [(1, d, 0, 0, base[d : d + 2000]) for d in range(2200)]
+    table = pd.DataFrame(pieces, columns=["anchor", "doc", "start", "end", "piece"])
+    tracemalloc.start()
+    found = pd.concat(repeats.find_repeats(iter([table])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All but the last 50 bytes of a piece stand in the one before it, and so do the 49 after its last whole string.
+    assert sorted(zip(found["doc"], found["start"], found["end"])) == [(d, 0, 1999) for d in range(1, 2200)]
+    assert peak < 300 << 20
+
+
 def test_block_max_wand_finds_what_a_full_scan_finds():
     draw = random.Random(1)
     words = [f"w{int(draw.paretovariate(0.6)) % 300}" for _ in range(1500)]
